@@ -84,5 +84,6 @@ def reduce_table(table: str, frame: DataFrame, modes: Mapping[str, str], key: st
             raise DefinitionError(f"table {table} has no key column {key}")
         grain = [key]
         source = reject_null_keys(frame, [key], table)
-    grouped = source.groupBy(*grain).agg(*[F.sum(c).alias(c) for c in sums if c not in grain])
+    totals = [F.sum(c).alias(c) for c in sums if c not in grain]
+    grouped = source.groupBy(*grain).agg(*totals) if totals else source.select(*grain).distinct()
     return Reduced(table, grouped, tuple(grain), tuple(used), True)
