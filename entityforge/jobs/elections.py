@@ -313,3 +313,112 @@ def repeated_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     results = read_results(spark, folder)
     copies = results.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") >= 2).select("result_id", "copies")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names. The surrogate key is the first 15 hex digits of the MD5
+# of the text; a tuple's text is each value preceded by its byte length and
+# a colon.
+
+PROVINCE_DIMENSION_SQL = """
+SELECT CAST('0x' || substr(md5(province), 1, 15) AS BIGINT) AS id,
+       split_part(province, '/', 1) AS name,
+       CAST(SUM(votes_obtained) AS BIGINT) AS total_votes
+FROM district_results GROUP BY province
+"""
+
+DISTRICT_DIMENSION_SQL = """
+SELECT CAST('0x' || substr(md5(
+         CAST(strlen(province) AS VARCHAR) || ':' || province ||
+         CAST(strlen(CAST(electoral_district_number AS VARCHAR)) AS VARCHAR) || ':' ||
+         CAST(electoral_district_number AS VARCHAR)), 1, 15) AS BIGINT) AS id,
+       province, electoral_district_number AS district_number,
+       CAST(SUM(votes_obtained) AS BIGINT) AS total_votes
+FROM district_results GROUP BY province, electoral_district_number
+"""
+
+CANDIDATE_DIMENSION_SQL = """
+SELECT CAST('0x' || substr(md5(
+         CAST(strlen(election) AS VARCHAR) || ':' || election ||
+         CAST(strlen(CAST(electoral_district_number AS VARCHAR)) AS VARCHAR) || ':' ||
+         CAST(electoral_district_number AS VARCHAR) ||
+         CAST(strlen(candidate) AS VARCHAR) || ':' || candidate), 1, 15) AS BIGINT) AS id,
+       election, electoral_district_number AS district_number, candidate,
+       CAST(SUM(votes_obtained) AS BIGINT) AS total_votes
+FROM district_results GROUP BY election, electoral_district_number, candidate
+"""
+
+RENAMED_COLUMNS_SQL = """
+SELECT electoral_district_number AS district_number, electoral_district_name AS district_name,
+       reported_at AS reported
+FROM district_results
+"""
+
+COMBINED_LABEL_SQL = """
+SELECT result_id, election || '-' || province || '-' || CAST(electoral_district_number AS VARCHAR) AS label
+FROM district_results
+"""
+
+ENGLISH_DISTRICT_NAME_SQL = """
+SELECT DISTINCT electoral_district_name AS district_name,
+       split_part(electoral_district_name, '/', 1) AS english_name
+FROM district_results
+"""
+
+PROVINCE_KEY_SQL = """
+SELECT DISTINCT province, CAST('0x' || substr(md5(province), 1, 15) AS BIGINT) AS id FROM district_results
+"""
+
+DISTRICT_KEY_SQL = """
+SELECT election, province, electoral_district_number AS district_number,
+       CAST('0x' || substr(md5(
+         CAST(strlen(election) AS VARCHAR) || ':' || election ||
+         CAST(strlen(province) AS VARCHAR) || ':' || province ||
+         CAST(strlen(CAST(electoral_district_number AS VARCHAR)) AS VARCHAR) || ':' ||
+         CAST(electoral_district_number AS VARCHAR)), 1, 15) AS BIGINT) AS id
+FROM (SELECT DISTINCT election, province, electoral_district_number FROM district_results)
+"""
+
+VOTES_PLUS_MARGINS_SQL = """
+SELECT province, CAST(SUM(votes_obtained) + SUM(majority) AS BIGINT) AS total
+FROM district_results GROUP BY province
+"""
+
+CANDIDATE_INITIALS_SQL = """
+SELECT result_id, candidate,
+       array_to_string(list_transform(list_filter(regexp_split_to_array(candidate, '[ \\-]'),
+                                                  lambda p: p <> ''), lambda p: upper(p[1])), '') AS initials
+FROM district_results
+"""
+
+DISTINCT_PROVINCES_SQL = "SELECT DISTINCT province FROM district_results"
+
+DISTINCT_ELECTION_PROVINCES_SQL = "SELECT DISTINCT election, province FROM district_results"
+
+VOTES_PER_RESULT_SQL = """
+SELECT result_id, CAST(SUM(votes_obtained) AS BIGINT) AS votes FROM district_results GROUP BY result_id
+"""
+
+OCCUPATION_TOTALS_SQL = """
+SELECT candidate_occupation AS occupation, CAST(SUM(votes_obtained) AS BIGINT) AS total_votes
+FROM district_results GROUP BY candidate_occupation
+"""
+
+ELECTION_PROVINCE_TOTALS_SQL = """
+SELECT election, province, CAST(SUM(votes_obtained) AS BIGINT) AS total_votes
+FROM district_results GROUP BY election, province
+"""
+
+LABEL_VARIANTS_SQL = """
+SELECT split_part(province, '/', 1) AS name, COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS rows
+FROM (SELECT province, COUNT(*) AS n FROM district_results GROUP BY province)
+GROUP BY split_part(province, '/', 1)
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT result_id, COUNT(*) AS copies FROM district_results
+GROUP BY result_id, election, province, electoral_district_name, electoral_district_number, candidate,
+         candidate_residence, candidate_occupation, votes_obtained, percentage_of_votes_obtained,
+         majority, majority_percentage, reported_at
+HAVING COUNT(*) >= 2
+"""

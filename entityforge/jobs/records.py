@@ -324,3 +324,123 @@ def entity_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``typed_second`` under its output schema and read it back."""
     tables = record_tables(spark, folder, SECOND)
     return _write_and_read(spark, "entity_sink_roundtrip", tables, [TYPED_SECOND], "typed_second")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names; each states what the job of the same stem returns.
+
+EXAMPLE_ENTITY_SQL = """
+SELECT f.id, f.created_at AS time, f.value AS first, CAST(s.value AS INTEGER) AS second,
+       CAST(f.id AS VARCHAR) || '-' || f.value AS combine_columns,
+       f.value || '-' || s.value AS combine_tables
+FROM first_records f JOIN second_records s ON f.id = s.id
+"""
+
+OTHER_ENTITY_SQL = """
+SELECT f.id, f.created_at AS time, f.value || '-' || s.value AS value
+FROM first_records f JOIN second_records s ON f.id = s.id
+"""
+
+ENTITY_SET_SQL = """
+SELECT 'example' AS entity, 'example_results' AS folder, COUNT(*) AS rows FROM first_records
+UNION ALL
+SELECT 'other', 'other_results', COUNT(*) FROM first_records
+"""
+
+SUMMARY_ENTITY_SQL = """
+SELECT f.id, f.value || '-' || s.value || '-' || CAST(f.created_at AS VARCHAR) AS value
+FROM first_records f JOIN second_records s ON f.id = s.id
+"""
+
+EXAMPLE_DIGEST_SQL = """
+SELECT f.id, f.value || '-' || CAST(CAST(s.value AS INTEGER) AS VARCHAR) AS label
+FROM first_records f JOIN second_records s ON f.id = s.id
+"""
+
+PROJECTED_ATTRIBUTES_SQL = """
+SELECT id, created_at AS time, value AS text,
+       CAST(id AS VARCHAR) || '-' || CAST(created_at AS VARCHAR) AS id_time,
+       CAST(id AS VARCHAR) || '-' || CAST(created_at AS VARCHAR) || '-' || value AS all_columns
+FROM first_records
+"""
+
+CONFORMED_SECOND_SQL = """
+SELECT id, 'new' AS status, CAST(CAST(value AS INTEGER) AS BIGINT) AS number, created_at
+FROM second_records
+"""
+
+PARSED_SECOND_SQL = "SELECT id, CAST(value AS INTEGER) AS number FROM second_records"
+
+SECOND_ALL_MODES_SQL = "SELECT id, created_at, value FROM second_records"
+
+FIRST_SECOND_JOIN_SQL = """
+SELECT f.id, f.created_at AS first_created, f.value AS first_value,
+       s.created_at AS second_created, s.value AS second_value
+FROM first_records f JOIN second_records s ON f.id = s.id
+"""
+
+MIXED_ARGUMENTS_SQL = """
+SELECT f.id, f.value || '-' || CAST(f.id AS VARCHAR) || '-' || s.value || '-' || CAST(s.created_at AS VARCHAR) AS mixed
+FROM first_records f JOIN second_records s ON f.id = s.id
+"""
+
+UNION_WITH_ORIGIN_SQL = """
+SELECT 'first_records' AS origin, id, created_at, value FROM first_records
+UNION ALL
+SELECT 'third_records', id, created_at, value FROM third_records
+"""
+
+ROWS_PER_KEY_SQL = """
+SELECT id, COUNT(*) FILTER (WHERE t = 1) AS first_rows, COUNT(*) FILTER (WHERE t = 3) AS third_rows
+FROM (SELECT id, 1 AS t FROM first_records UNION ALL SELECT id, 3 FROM third_records)
+GROUP BY id
+"""
+
+REPEATED_KEYS_SQL = """
+SELECT source, id, COUNT(*) AS rows FROM (
+  SELECT 'first_records' AS source, id FROM first_records
+  UNION ALL SELECT 'second_records', id FROM second_records
+  UNION ALL SELECT 'third_records', id FROM third_records)
+WHERE id IS NOT NULL GROUP BY source, id HAVING COUNT(*) >= 2
+"""
+
+ONE_SIDED_KEYS_SQL = """
+SELECT COALESCE(f.id, t.id) AS id,
+       CASE WHEN f.id IS NULL THEN 'first_records' ELSE 'third_records' END AS missing_from
+FROM (SELECT DISTINCT id FROM first_records WHERE id IS NOT NULL) f
+FULL OUTER JOIN (SELECT DISTINCT id FROM third_records WHERE id IS NOT NULL) t ON f.id = t.id
+WHERE f.id IS NULL OR t.id IS NULL
+"""
+
+NULL_KEY_COUNTS_SQL = """
+SELECT 'first_records' AS source, COUNT(*) FILTER (WHERE id IS NULL) AS rows FROM first_records
+UNION ALL SELECT 'second_records', COUNT(*) FILTER (WHERE id IS NULL) FROM second_records
+UNION ALL SELECT 'third_records', COUNT(*) FILTER (WHERE id IS NULL) FROM third_records
+"""
+
+KEY_FAULTS_SQL = """
+WITH tagged AS (
+  SELECT 'first_records' AS source, id FROM first_records
+  UNION ALL SELECT 'second_records', id FROM second_records
+  UNION ALL SELECT 'third_records', id FROM third_records),
+per_key AS (SELECT source, id, COUNT(*) AS n FROM tagged WHERE id IS NOT NULL GROUP BY source, id),
+all_keys AS (SELECT DISTINCT id FROM per_key),
+sources AS (SELECT * FROM (VALUES ('first_records'), ('second_records'), ('third_records')) v(source)),
+missing AS (
+  SELECT s.source, COUNT(*) AS missing_ids FROM sources s CROSS JOIN all_keys k
+  LEFT JOIN per_key p ON p.source = s.source AND p.id = k.id
+  WHERE p.id IS NULL GROUP BY s.source),
+stats AS (
+  SELECT s.source,
+         (SELECT COUNT(*) FROM tagged t WHERE t.source = s.source) AS rows,
+         (SELECT COUNT(*) FROM per_key p WHERE p.source = s.source) AS distinct_ids,
+         (SELECT COUNT(*) FROM per_key p WHERE p.source = s.source AND p.n >= 2) AS repeated_ids,
+         (SELECT COUNT(*) FROM tagged t WHERE t.source = s.source AND t.id IS NULL) AS null_ids,
+         COALESCE(m.missing_ids, 0) AS missing_ids
+  FROM sources s LEFT JOIN missing m ON m.source = s.source)
+SELECT *, (repeated_ids = 0 AND null_ids = 0 AND missing_ids = 0) AS strict_ok FROM stats
+"""
+
+READER_SCHEMA_SQL = "SELECT id, 'first' AS origin, CAST(created_at AS BIGINT) AS created_at FROM first_records"
+
+TYPED_SECOND_SQL = "SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records"
