@@ -384,6 +384,10 @@ SELECT f.id, f.value || '-' || CAST(f.id AS VARCHAR) || '-' || s.value || '-' ||
 FROM first_records f JOIN second_records s ON f.id = s.id
 """
 
+KEYED_THIRD_SQL = """
+SELECT id, {'created_at': created_at, 'value': value} AS third_records FROM third_records
+"""
+
 UNION_WITH_ORIGIN_SQL = """
 SELECT 'first_records' AS origin, id, created_at, value FROM first_records
 UNION ALL

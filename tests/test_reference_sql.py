@@ -25,6 +25,7 @@ CASES = [
     (records.mode_all, records.SECOND_ALL_MODES_SQL),
     (records.join_one_to_one, records.FIRST_SECOND_JOIN_SQL),
     (records.combine_across_sources_order, records.MIXED_ARGUMENTS_SQL),
+    (records.key_by_id, records.KEYED_THIRD_SQL),
     (records.union_sources, records.UNION_WITH_ORIGIN_SQL),
     (records.cogroup_by_key, records.ROWS_PER_KEY_SQL),
     (records.duplicate_keys, records.REPEATED_KEYS_SQL),
