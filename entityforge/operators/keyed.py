@@ -6,13 +6,15 @@ key and fails, naming the table and key, when a key is null, repeated within
 a source or missing from one source. A plain Spark join would instead drop
 or multiply such rows without a word.
 
-The strict join is written as one ``unionByName`` followed by one
-``groupBy``: each source shuffles once, exactly as a chain of joins would,
-and the same pass counts each source's rows per key, so the checks cost no
-extra scan. Each key keeps only the first row of each source and a count,
-which map-side partial aggregation collapses early, so even a key that
-holds a third of all rows (which is a fault) is reduced before the shuffle
-rather than piling up in one task.
+The strict one-to-one join runs in two steps. First one aggregation over
+the key columns alone counts each source's rows per key and fails the job
+on a null, repeated or missing key; only keys shuffle, and map-side partial
+aggregation collapses a hot key (a key holding a third of all rows, which
+is a fault) to one partial row per task before the shuffle. Then the
+payloads are joined to the proven keys with plain inner joins, which are
+exactly one to one because every key is now known to occur once in every
+source; each source's payload shuffles once, as in any join, and is never
+sorted map-side.
 """
 
 from __future__ import annotations
@@ -52,6 +54,30 @@ def _key_text(cols: Sequence[Column], names: Sequence[str]) -> Column:
     return F.concat_ws(", ", *parts)
 
 
+_ZERO_OF = {
+    "date": "1970-01-01",
+    "timestamp": "1970-01-01 00:00:00",
+    "timestamp_ntz": "1970-01-01 00:00:00",
+    "string": "",
+    "boolean": "false",
+}
+
+
+def _non_null(col: Column, dtype: str) -> Column:
+    """``col`` marked as never null, for a key that has passed the null check.
+
+    The fallback value is never used, since a null key has already failed
+    the job. Declaring the key non-nullable keeps the optimizer from adding
+    "key is not null" filters for the joins and pushing them into the scans,
+    where Parquet could skip a block of null keys before the check sees it.
+    """
+    if dtype in _ZERO_OF:
+        return F.coalesce(col, F.lit(_ZERO_OF[dtype]).cast(dtype))
+    if dtype in ("tinyint", "smallint", "int", "bigint", "float", "double") or dtype.startswith("decimal"):
+        return F.coalesce(col, F.lit(0).cast(dtype))
+    return col
+
+
 def reject_null_keys(frame: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """Pass ``frame`` through, failing the job if any key column is null.
 
@@ -85,25 +111,28 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
     out_keys = list(key_names) if key_names is not None else list(sources[0].key)
     grain = [f"_k{i}" for i in range(width)]
 
-    parts: list[DataFrame] = []
+    keyed: list[DataFrame] = []
     for i, src in enumerate(sources):
         checked = reject_null_keys(src.frame, src.key, src.name)
         payload = src.payload() or src.key
-        parts.append(
+        types = dict(checked.dtypes)
+        keyed.append(
             checked.select(
-                *[F.col(k).alias(g) for k, g in zip(src.key, grain)],
+                *[_non_null(F.col(k), types[k]).alias(g) for k, g in zip(src.key, grain)],
                 F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
             )
         )
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part, allowMissingColumns=True)
 
-    aggs: list[Column] = []
-    for i in range(len(sources)):
-        aggs.append(F.first(f"_src{i}", ignorenulls=True).alias(f"_src{i}"))
-        aggs.append(F.count(f"_src{i}").alias(f"_n{i}"))
-    grouped = union.groupBy(*grain).agg(*aggs)
+    # 1. Rows per key and source. Only the key columns (plus a small tag)
+    # shuffle, and the hash aggregation combines map-side, so a hot key
+    # leaves one partial row per task.
+    tagged = [frame.select(*grain, F.lit(i).alias("_t")) for i, frame in enumerate(keyed)]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionByName(part)
+    counts = union.groupBy(*grain).agg(
+        *[F.count_if(F.col("_t") == i).alias(f"_n{i}") for i in range(len(sources))]
+    )
 
     key_text = _key_text([F.col(g) for g in grain], out_keys)
     guard = None
@@ -114,8 +143,15 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
     for i, src in enumerate(sources):
         msg = F.concat(F.lit(f"table {src.name} lacks a key that another source holds: "), key_text)
         guard = guard.when(F.col(f"_n{i}") == 0, F.raise_error(msg))
-    checked = grouped.where(guard.otherwise(F.lit(True)))
-    return checked.select(
+    proven = counts.where(guard.otherwise(F.lit(True))).select(*grain)
+
+    # 2. Every surviving key occurs exactly once in every source, so plain
+    # inner joins are one to one. The key table is already partitioned on
+    # the key; each source shuffles its payload once.
+    row = proven
+    for frame in keyed:
+        row = row.join(frame, grain, "inner")
+    return row.select(
         *[F.col(g).alias(k) for g, k in zip(grain, out_keys)],
         *[F.col(f"_src{i}") for i in range(len(sources))],
     )
