@@ -6,15 +6,16 @@ key and fails, naming the table and key, when a key is null, repeated within
 a source or missing from one source. A plain Spark join would instead drop
 or multiply such rows without a word.
 
-The strict one-to-one join runs in two steps. First one aggregation over
-the key columns alone counts each source's rows per key and fails the job
-on a null, repeated or missing key; only keys shuffle, and map-side partial
-aggregation collapses a hot key (a key holding a third of all rows, which
-is a fault) to one partial row per task before the shuffle. Then the
-payloads are joined to the proven keys with plain inner joins, which are
-exactly one to one because every key is now known to occur once in every
-source; each source's payload shuffles once, as in any join, and is never
-sorted map-side.
+The strict join never lets a faulty key multiply rows, and never reads or
+aggregates a source twice where that would be costly:
+
+- several raw sources: the keys alone are counted first (a hash
+  aggregation that shuffles only keys and collapses a hot key map-side),
+  then the payloads are joined one to one to the keys that passed;
+- sources that are unique by construction (grouped on the key) are added
+  with a full outer join, one to one, with presence flags naming the side
+  that lacks a key;
+- a single raw source is checked in one grouping pass.
 """
 
 from __future__ import annotations
@@ -36,12 +37,16 @@ class KeyedSource:
     grain columns; all sources of one join need the same number of them,
     with compatible types, and they are matched by position. ``columns``
     lists the payload columns to carry (default: every non-key column).
+    ``unique`` declares that the frame holds each key at most once by
+    construction (for instance because it was grouped on the key), so only
+    null and missing keys need checking.
     """
 
     name: str
     frame: DataFrame
     key: tuple[str, ...]
     columns: tuple[str, ...] | None = None
+    unique: bool = False
 
     def payload(self) -> tuple[str, ...]:
         if self.columns is not None:
@@ -122,41 +127,107 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
                 F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
             )
         )
-
-    # 1. Rows per key and source. Only the key columns (plus a small tag)
-    # shuffle, and the hash aggregation combines map-side, so a hot key
-    # leaves one partial row per task.
-    tagged = [frame.select(*grain, F.lit(i).alias("_t")) for i, frame in enumerate(keyed)]
-    union = tagged[0]
-    for part in tagged[1:]:
-        union = union.unionByName(part)
-    counts = union.groupBy(*grain).agg(
-        *[F.count_if(F.col("_t") == i).alias(f"_n{i}") for i in range(len(sources))]
-    )
-
     key_text = _key_text([F.col(g) for g in grain], out_keys)
-    guard = None
-    for i, src in enumerate(sources):
-        msg = F.concat(F.lit(f"table {src.name} holds a key more than once: "), key_text)
-        cond = F.col(f"_n{i}") > 1
-        guard = F.when(cond, F.raise_error(msg)) if guard is None else guard.when(cond, F.raise_error(msg))
-    for i, src in enumerate(sources):
-        msg = F.concat(F.lit(f"table {src.name} lacks a key that another source holds: "), key_text)
-        guard = guard.when(F.col(f"_n{i}") == 0, F.raise_error(msg))
-    proven = counts.where(guard.otherwise(F.lit(True))).select(*grain)
-
-    # 2. Every surviving key occurs exactly once in every source, so plain
-    # inner joins are one to one. The key table is already partitioned on
-    # the key; each source shuffles its payload once.
-    row = proven
-    for frame in keyed:
-        row = row.join(frame, grain, "inner")
+
+    def repeated(i: int) -> Column:
+        return F.concat(F.lit(f"table {sources[i].name} holds a key more than once: "), key_text)
+
+    def lacking(i: int) -> Column:
+        return F.concat(F.lit(f"table {sources[i].name} lacks a key that another source holds: "), key_text)
+
+    raw = [i for i, src in enumerate(sources) if not src.unique]
+    unique = [i for i, src in enumerate(sources) if src.unique]
+    if len(sources) == 1 and not unique:
+        row = _single_source(sources[0], grain, key_text, repeated(0))
+    elif len(sources) == 1:
+        row = keyed[0]
+    else:
+        row = _raw_sources(keyed, raw, grain, repeated, lacking) if raw else None
+        row = _add_unique_sources(row, keyed, raw, unique, grain, lacking)
     return row.select(
         *[F.col(g).alias(k) for g, k in zip(grain, out_keys)],
         *[F.col(f"_src{i}") for i in range(len(sources))],
     )
 
 
+def _single_source(src: KeyedSource, grain: list[str], key_text: Column, repeated: Column) -> DataFrame:
+    """One source whose keys must be unique: one grouping pass that keeps
+    the first row and the row count of each key. Partial aggregation
+    collapses a hot key map-side; the source is read and shuffled once.
+
+    The null check sits in the same filter as the count check, after the
+    grouping: a filter on the key alone would be pushed below any
+    aggregation that produced the source, and a key computed from grouped
+    columns (a surrogate id, say) would then be computed for every input
+    row instead of once per group.
+    """
+    payload = src.payload() or src.key
+    frame = src.frame.select(
+        *[F.col(k).alias(g) for k, g in zip(src.key, grain)],
+        F.struct(*[F.col(c) for c in payload]).alias("_src0"),
+    )
+    grouped = frame.groupBy(*grain).agg(F.first("_src0").alias("_src0"), F.count(F.lit(1)).alias("_n0"))
+    any_null = F.lit(False)
+    for g in grain:
+        any_null = any_null | F.col(g).isNull()
+    null_key = F.concat(F.lit(f"table {src.name} has a row with a null key: "), key_text)
+    guard = F.when(any_null & (F.col("_n0") > 0), F.raise_error(null_key)).when(
+        F.col("_n0") > 1, F.raise_error(repeated)
+    )
+    return grouped.where(guard.otherwise(F.lit(True)))
+
+
+def _raw_sources(keyed, raw, grain, repeated, lacking) -> DataFrame:
+    """Several sources with no uniqueness guarantee.
+
+    First the rows per key and source are counted over the key columns
+    alone: only keys (plus a small tag) shuffle, and the hash aggregation
+    combines map-side, so a hot key leaves one partial row per task. Keys
+    that occur once in every source survive the check, and the payloads
+    are then joined to them with plain inner joins, which are one to one;
+    the key table is already partitioned on the key and each payload
+    shuffles once.
+    """
+    tagged = [keyed[i].select(*grain, F.lit(n).alias("_t")) for n, i in enumerate(raw)]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionByName(part)
+    counts = union.groupBy(*grain).agg(*[F.count_if(F.col("_t") == n).alias(f"_n{n}") for n in range(len(raw))])
+    guard = None
+    for n, i in enumerate(raw):
+        cond = F.col(f"_n{n}") > 1
+        guard = F.when(cond, F.raise_error(repeated(i))) if guard is None else guard.when(cond, F.raise_error(repeated(i)))
+    for n, i in enumerate(raw):
+        guard = guard.when(F.col(f"_n{n}") == 0, F.raise_error(lacking(i)))
+    row = counts.where(guard.otherwise(F.lit(True))).select(*grain)
+    for i in raw:
+        row = row.join(keyed[i], grain, "inner")
+    return row
+
+
+def _add_unique_sources(row, keyed, raw, unique, grain, lacking) -> DataFrame:
+    """Join sources that hold each key at most once by construction.
+
+    A full outer join of sides that are unique on the key is one to one, so
+    it cannot multiply rows; a presence flag per side then names the side
+    that lacks a key. Nothing is counted or read twice, so an aggregated
+    source is computed once.
+    """
+    flags: list[tuple[str, int]] = []
+    if row is not None:
+        row = row.withColumn("_p_raw", F.lit(True))
+        flags.append(("_p_raw", raw[0]))
+    for i in unique:
+        side = keyed[i].withColumn(f"_p{i}", F.lit(True))
+        row = side if row is None else row.join(side, grain, "full_outer")
+        flags.append((f"_p{i}", i))
+    guard = None
+    for flag, i in flags:
+        cond = F.col(flag).isNull()
+        guard = F.when(cond, F.raise_error(lacking(i))) if guard is None else guard.when(cond, F.raise_error(lacking(i)))
+    return row.where(guard.otherwise(F.lit(True)))
+
+
 def strict_join_tables(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
     """Strictly join named tables on one key column.
 

@@ -29,7 +29,7 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.errors import DefinitionError
@@ -170,7 +170,7 @@ class EntityBuilder:
             row = r.frame
             refs: dict[tuple[str, str], Column] = {(r.table, c): F.col(c) for c in r.payload}
         else:
-            sources = [KeyedSource(r.table, r.frame, r.grain, r.payload) for r in reduced]
+            sources = [KeyedSource(r.table, r.frame, r.grain, r.payload, unique=r.aggregated) for r in reduced]
             row = strict_join(sources, [f"_g{i}" for i in range(len(reduced[0].grain))])
             refs = {}
             for i, r in enumerate(reduced):
@@ -220,16 +220,21 @@ class EntityBuilder:
 
     # ------------------------------------------------------------------ sinks
 
-    def _write(self, frame: DataFrame, e: EntityDef, path: str) -> None:
+    def _write(self, frame: DataFrame, e: EntityDef, path: str) -> int:
+        """Write one entity and return its row count, observed while the
+        rows are written rather than by reading the output again."""
+        rows = Observation(f"rows_{e.name}")
+        frame = frame.observe(rows, F.count(F.lit(1)).alias("rows"))
         if self.sink_format == "parquet":
             frame.write.mode("errorifexists").parquet(path)
-            return
+            return int(rows.get["rows"])
         schema = None
         if e.schema is not None:
             schema = avro.record_schema(
                 e.name, [(f.name, f.type, f.required, f.default) for f in e.schema]
             )
         avro.write_avro(frame, path, schema)
+        return int(rows.get["rows"])
 
     def read_output(self, e: EntityDef, path: str) -> DataFrame:
         """Read a written entity back, with its declared column types."""
@@ -256,10 +261,11 @@ class EntityBuilder:
         if fs.exists(run_folder):
             raise DefinitionError(f"run folder {run_folder} already exists")
         staged: dict[str, DataFrame] = {}
+        counts: dict[str, int] = {}
         try:
             for e in ordered:
                 path = os.path.join(staging, f"{e.name}_results")
-                self._write(self.plan(e, staged), e, path)
+                counts[e.name] = self._write(self.plan(e, staged), e, path)
                 staged[e.name] = self.read_output(e, path)
         except BaseException:
             fs.delete(staging)
@@ -268,7 +274,7 @@ class EntityBuilder:
         for e in ordered:
             final = os.path.join(run_folder, f"{e.name}_results")
             fs.rename(os.path.join(staging, f"{e.name}_results"), final)
-            results.append(BuildResult(e.name, final, self.read_output(e, final).count()))
+            results.append(BuildResult(e.name, final, counts[e.name]))
         fs.delete(staging)
         return results
 
