@@ -15,7 +15,9 @@ aggregates a source twice where that would be costly:
 - sources that are unique by construction (grouped on the key) are added
   with a full outer join, one to one, with presence flags naming the side
   that lacks a key;
-- a single raw source is checked in one grouping pass.
+- a single stored source is checked by counting its keys alone, and its
+  rows pass through untouched once the count is clean; a single computed
+  source is checked in one grouping pass, so it is computed once.
 """
 
 from __future__ import annotations
@@ -39,7 +41,9 @@ class KeyedSource:
     lists the payload columns to carry (default: every non-key column).
     ``unique`` declares that the frame holds each key at most once by
     construction (for instance because it was grouped on the key), so only
-    null and missing keys need checking.
+    null and missing keys need checking. ``derived`` declares that the
+    frame is computed (aggregated or joined) rather than read, so reading
+    it twice would repeat that work.
     """
 
     name: str
@@ -47,6 +51,7 @@ class KeyedSource:
     key: tuple[str, ...]
     columns: tuple[str, ...] | None = None
     unique: bool = False
+    derived: bool = False
 
     def payload(self) -> tuple[str, ...]:
         if self.columns is not None:
@@ -137,8 +142,10 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
 
     raw = [i for i, src in enumerate(sources) if not src.unique]
     unique = [i for i, src in enumerate(sources) if src.unique]
-    if len(sources) == 1 and not unique:
+    if len(sources) == 1 and not unique and sources[0].derived:
         row = _single_source(sources[0], grain, key_text, repeated(0))
+    elif len(sources) == 1 and not unique:
+        row = _gated_source(keyed[0], grain, repeated(0))
     elif len(sources) == 1:
         row = keyed[0]
     else:
@@ -177,6 +184,28 @@ def _single_source(src: KeyedSource, grain: list[str], key_text: Column, repeate
     return grouped.where(guard.otherwise(F.lit(True)))
 
 
+def _gated_source(frame: DataFrame, grain: list[str], repeated: Column) -> DataFrame:
+    """One stored source whose keys must be unique, checked without moving
+    its payload.
+
+    The keys alone are counted (a hash aggregation that shuffles only keys
+    and collapses a hot key map-side) into a one-row verdict that fails the
+    job on a repeated key. The payload rows are then passed through a
+    semi join with that single row, broadcast: its size is one row by
+    construction, and the broadcast is built before any payload row is
+    read, so the rows stay where the scan put them, unsorted and
+    unshuffled.
+    """
+    counts = frame.select(*grain).groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"))
+    verdict = counts.agg(
+        F.coalesce(F.max(F.when(F.col("_n") > 1, F.raise_error(repeated)).otherwise(F.lit(0))), F.lit(0)).alias(
+            "_ok"
+        )
+    )
+    gated = frame.withColumn("_ok", F.lit(0)).join(F.broadcast(verdict), "_ok", "left_semi")
+    return gated.drop("_ok")
+
+
 def _raw_sources(keyed, raw, grain, repeated, lacking) -> DataFrame:
     """Several sources with no uniqueness guarantee.
 

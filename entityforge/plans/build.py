@@ -202,7 +202,9 @@ class EntityBuilder:
     @staticmethod
     def _unique(frame: DataFrame, column: str, entity: str) -> DataFrame:
         others = [c for c in frame.columns if c != column]
-        checked = strict_join([KeyedSource(entity, frame, (column,), tuple(others) or (column,))], [column])
+        checked = strict_join(
+            [KeyedSource(entity, frame, (column,), tuple(others) or (column,), derived=True)], [column]
+        )
         return checked.select(column, *[F.col("_src0").getField(c).alias(c) for c in others]).select(
             *frame.columns
         )

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from entityforge.jobs import records
 from entityforge.operators.keyed import strict_join_tables
+from entityforge.plans import Attribute, EntityDef, Source
 from entityforge.plans.build import EntityBuilder
 
 
@@ -56,3 +57,25 @@ def test_hot_repeated_key_fails_without_multiplying(spark):
     joined = strict_join_tables({"left": hot, "right": hot})
     with pytest.raises(PySparkException, match="holds a key more than once"):
         joined.collect()
+
+
+def test_single_stored_source_is_checked_without_shuffling_rows(spark, data_dir, capsys):
+    frame = records.mode_all(spark, str(data_dir / "sf0.001"))
+    plan = _plan(frame, capsys)
+    top = plan.split("\n\n")[0]
+    # The payload scan feeds the semi join directly; only the key count shuffles.
+    lines = top.splitlines()
+    join = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    build = next(i for i, line in enumerate(lines) if "BroadcastExchange" in line)
+    assert join < build
+    assert not any("Exchange" in line for line in lines[join + 1 : build])
+    assert "hashpartitioning(_k0" in plan
+
+
+def test_single_stored_source_with_repeated_key_fails(spark):
+    # Made-up rows: key 7 appears twice.
+    frame = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c")], "id bigint, value string")
+    entity = EntityDef("copy", (Attribute("id", "identity", (Source("t", ("id",)),)),))
+    built = EntityBuilder(spark, {"t": frame}).build([entity])["copy"]
+    with pytest.raises(PySparkException, match="table t holds a key more than once: id=7"):
+        built.collect()
