@@ -132,18 +132,19 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
                 F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
             )
         )
-    key_text = _key_text([F.col(g) for g in grain], out_keys)
+    def key_text(i: int) -> Column:
+        return _key_text([F.col(g) for g in grain], sources[i].key)
 
     def repeated(i: int) -> Column:
-        return F.concat(F.lit(f"table {sources[i].name} holds a key more than once: "), key_text)
+        return F.concat(F.lit(f"table {sources[i].name} holds a key more than once: "), key_text(i))
 
     def lacking(i: int) -> Column:
-        return F.concat(F.lit(f"table {sources[i].name} lacks a key that another source holds: "), key_text)
+        return F.concat(F.lit(f"table {sources[i].name} lacks a key that another source holds: "), key_text(i))
 
     raw = [i for i, src in enumerate(sources) if not src.unique]
     unique = [i for i, src in enumerate(sources) if src.unique]
     if len(sources) == 1 and not unique and sources[0].derived:
-        row = _single_source(sources[0], grain, key_text, repeated(0))
+        row = _single_source(sources[0], grain, key_text(0), repeated(0))
     elif len(sources) == 1 and not unique:
         row = _gated_source(keyed[0], grain, repeated(0))
     elif len(sources) == 1:
