@@ -79,3 +79,16 @@ def test_single_stored_source_with_repeated_key_fails(spark):
     built = EntityBuilder(spark, {"t": frame}).build([entity])["copy"]
     with pytest.raises(PySparkException, match="table t holds a key more than once: id=7"):
         built.collect()
+
+
+def test_dimension_surrogate_is_computed_per_group(spark, data_dir, capsys):
+    from entityforge.jobs import elections
+
+    builder = EntityBuilder(spark, {elections.RESULTS: elections.read_results(spark, str(data_dir / "sf0.001"))})
+    frame = builder.build([elections.CANDIDATE_DIMENSION])["candidate_dimension"]
+    plan = _plan(frame, capsys)
+    scan_filters = [block for block in plan.split("\n\n") if block.startswith("(2) Filter")]
+    # The id check follows the grouping, so no MD5 runs on raw fact rows.
+    assert not any("md5" in block for block in scan_filters)
+    # The fact aggregation runs once, not again for the id check.
+    assert plan.count("partial_sum(") == 1
