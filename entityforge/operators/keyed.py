@@ -126,9 +126,13 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
         checked = reject_null_keys(src.frame, src.key, src.name)
         payload = src.payload() or src.key
         types = dict(checked.dtypes)
+        # A source grouped on its key joins only by full outer join, which
+        # adds no not-null filter; a plain alias keeps the partitioning its
+        # grouping produced, so it is not shuffled again.
+        mark = (lambda c, t: c) if src.unique else _non_null
         keyed.append(
             checked.select(
-                *[_non_null(F.col(k), types[k]).alias(g) for k, g in zip(src.key, grain)],
+                *[mark(F.col(k), types[k]).alias(g) for k, g in zip(src.key, grain)],
                 F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
             )
         )

@@ -92,3 +92,32 @@ def test_dimension_surrogate_is_computed_per_group(spark, data_dir, capsys):
     assert not any("md5" in block for block in scan_filters)
     # The fact aggregation runs once, not again for the id check.
     assert plan.count("partial_sum(") == 1
+
+
+def test_stored_source_with_grouped_source(spark, data_dir, capsys):
+    import duckdb
+
+    folder = data_dir / "sf0.001"
+    tables = records.record_tables(spark, str(folder), "first_records", "second_records")
+    entity = EntityDef(
+        "mixed",
+        (
+            Attribute("id", "identity", (Source("first_records", ("id",)),)),
+            Attribute("t", "sum", (Source("second_records", ("created_at",), ("SUM",)),)),
+        ),
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = EntityBuilder(spark, tables).build([entity])["mixed"]
+        plan = _plan(frame, capsys)
+        got = sorted(tuple(r) for r in frame.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Key count, stored payload and the grouped source: one exchange each.
+    assert plan.count("hashpartitioning(") == 3
+    want = duckdb.sql(
+        f"""SELECT f.id, CAST(s.t AS BIGINT) FROM read_parquet('{folder}/first_records.parquet') f
+            JOIN (SELECT id, SUM(created_at) AS t FROM read_parquet('{folder}/second_records.parquet') GROUP BY id) s
+            USING (id)"""
+    ).fetchall()
+    assert got == sorted(want)
