@@ -121,3 +121,14 @@ def test_stored_source_with_grouped_source(spark, data_dir, capsys):
             USING (id)"""
     ).fetchall()
     assert got == sorted(want)
+
+
+def _example_plan(spark, folder):
+    tables = records.record_tables(spark, folder, "first_records", "second_records")
+    return EntityBuilder(spark, tables).build([records.example_entity()])["example"]
+
+
+@pytest.mark.parametrize("job", [_example_plan, records.fn_string_to_int, records.project_attributes])
+def test_built_in_functions_stay_in_the_jvm(spark, data_dir, capsys, job):
+    plan = _plan(job(spark, str(data_dir / "sf0.001")), capsys)
+    assert "EvalPython" not in plan
