@@ -194,7 +194,7 @@ def _gated_source(frame: DataFrame, grain: list[str], repeated: Column) -> DataF
     its payload.
 
     The keys alone are counted (a hash aggregation that shuffles only keys
-    and collapses a hot key map-side) into a one-row verdict that fails the
+    and collapses a hot key map-side) into a one-row key check that fails the
     job on a repeated key. The payload rows are then passed through a
     semi join with that single row, broadcast: its size is one row by
     construction, and the broadcast is built before any payload row is
@@ -202,12 +202,12 @@ def _gated_source(frame: DataFrame, grain: list[str], repeated: Column) -> DataF
     unshuffled.
     """
     counts = frame.select(*grain).groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"))
-    verdict = counts.agg(
+    key_check = counts.agg(
         F.coalesce(F.max(F.when(F.col("_n") > 1, F.raise_error(repeated)).otherwise(F.lit(0))), F.lit(0)).alias(
             "_ok"
         )
     )
-    gated = frame.withColumn("_ok", F.lit(0)).join(F.broadcast(verdict), "_ok", "left_semi")
+    gated = frame.withColumn("_ok", F.lit(0)).join(F.broadcast(key_check), "_ok", "left_semi")
     return gated.drop("_ok")
 
 
