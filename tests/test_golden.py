@@ -164,3 +164,26 @@ def test_group_totals_add_up(spark, rows):
     got = EntityBuilder(spark, {"district_results": frame}).build([province])["province"].collect()
     assert sum(r.total_votes for r in got) == sum(v for _, v in rows)
     assert len(got) == len({p for p, _ in rows})
+
+
+def test_declared_entities_round_trip(spark, data_dir, tmp_path):
+    from entityforge.jobs import elections, records
+    from helpers import duckdb_rows, normalised
+
+    folder = data_dir / "sf0.001"
+    run = _run_folder(tmp_path)
+    report = {r.entity: r for r in declared.build_declared(spark, str(folder), declared.DEFINITIONS, run).collect()}
+    expected = {
+        "example": records.EXAMPLE_ENTITY_SQL,
+        "other": records.OTHER_ENTITY_SQL,
+        "province": elections.PROVINCE_DIMENSION_SQL,
+        "district_dimension": elections.DISTRICT_DIMENSION_SQL,
+    }
+    assert set(report) == set(expected)
+    entities = {e.name: e for e in declared.declared_entities()}
+    for name, sql in expected.items():
+        want = normalised(duckdb_rows(folder, sql))
+        assert report[name].rows == len(want)
+        builder = EntityBuilder(spark, {})
+        got = builder.read_output(entities[name], f"{run}/{report[name].folder}").collect()
+        assert normalised([tuple(r) for r in got]) == want
