@@ -136,6 +136,7 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
                 F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
             )
         )
+
     def key_text(i: int) -> Column:
         return _key_text([F.col(g) for g in grain], sources[i].key)
 
@@ -183,9 +184,7 @@ def _single_source(src: KeyedSource, grain: list[str], key_text: Column, repeate
     for g in grain:
         any_null = any_null | F.col(g).isNull()
     null_key = F.concat(F.lit(f"table {src.name} has a row with a null key: "), key_text)
-    guard = F.when(any_null & (F.col("_n0") > 0), F.raise_error(null_key)).when(
-        F.col("_n0") > 1, F.raise_error(repeated)
-    )
+    guard = F.when(any_null, F.raise_error(null_key)).when(F.col("_n0") > 1, F.raise_error(repeated))
     return grouped.where(guard.otherwise(F.lit(True)))
 
 
