@@ -19,7 +19,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityforge.functions import FunctionRegistry, default_registry, keep_english_name
+from entityforge.functions import FunctionRegistry, default_registry, keep_english_name, surrogate_key
+from entityforge.operators.surrogates import surrogate_collisions
 from entityforge.plans.build import EntityBuilder, project_rows
 from entityforge.plans.definition import Attribute, EntityDef, Field, Source
 from entityforge.sources.tables import new_run_folder
@@ -315,6 +316,18 @@ def repeated_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     return copies.where(F.col("copies") >= 2).select("result_id", "copies")
 
 
+def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrogate ids shared by distinct members of the province dimension
+    (raw province label) or the district dimension (label and district
+    number); empty when the ids of both can serve as keys."""
+    results = read_results(spark, folder)
+    provinces = surrogate_collisions(results, ["province"], surrogate_key, "province")
+    districts = surrogate_collisions(
+        results, ["province", "electoral_district_number"], surrogate_key, "district_dimension"
+    )
+    return provinces.unionByName(districts)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their own names. The surrogate key is the first 15 hex digits of the MD5
 # of the text; a tuple's text is each value preceded by its byte length and
@@ -422,3 +435,25 @@ GROUP BY result_id, election, province, electoral_district_name, electoral_distr
          majority, majority_percentage, reported_at
 HAVING COUNT(*) >= 2
 """
+
+SURROGATE_COLLISIONS_SQL = """
+WITH provinces AS (
+  SELECT DISTINCT province FROM district_results WHERE province IS NOT NULL
+), districts AS (
+  SELECT DISTINCT province, electoral_district_number FROM district_results
+  WHERE province IS NOT NULL AND electoral_district_number IS NOT NULL
+), ided AS (
+  SELECT 'province' AS dimension, CAST('0x' || substr(md5(province), 1, 15) AS BIGINT) AS id,
+         to_json(struct_pack(province := province)) AS member
+  FROM provinces
+  UNION ALL
+  SELECT 'district_dimension', CAST('0x' || substr(md5(
+           CAST(strlen(province) AS VARCHAR) || ':' || province ||
+           CAST(strlen(CAST(electoral_district_number AS VARCHAR)) AS VARCHAR) || ':' ||
+           CAST(electoral_district_number AS VARCHAR)), 1, 15) AS BIGINT),
+         to_json(struct_pack(province := province, electoral_district_number := electoral_district_number))
+  FROM districts
+)
+SELECT dimension, id, COUNT(*) AS members, MIN(member) AS first_member, MAX(member) AS last_member
+FROM ided GROUP BY dimension, id HAVING COUNT(*) > 1
+"""

@@ -81,3 +81,13 @@ def test_sum_of(spark):
         _one(spark, builtin.sum_of(F.col("a"), F.col("b")), ddl, (2, None))
     with pytest.raises(PySparkException, match="sum: overflow"):
         _one(spark, builtin.sum_of(F.col("a"), F.col("b")), ddl, (2**63 - 1, 1))
+
+
+def test_surrogate_collisions_found_with_a_weak_key(spark):
+    from entityforge.operators.surrogates import surrogate_collisions
+
+    # Made-up labels; the key is the label's length, so equal lengths collide.
+    labels = ["ab", "cd", "ab", "xyz", "q", None, "ef"]
+    frame = spark.createDataFrame([(v,) for v in labels], "province string")
+    got = sorted(tuple(r) for r in surrogate_collisions(frame, ["province"], F.length, "t").collect())
+    assert got == [("t", 2, 3, '{"province":"ab"}', '{"province":"ef"}')]

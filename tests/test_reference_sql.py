@@ -52,6 +52,7 @@ CASES = [
     (elections.election_province_totals, elections.ELECTION_PROVINCE_TOTALS_SQL),
     (elections.province_label_variants, elections.LABEL_VARIANTS_SQL),
     (elections.repeated_result_rows, elections.REPEATED_ROWS_SQL),
+    (elections.surrogate_key_collisions, elections.SURROGATE_COLLISIONS_SQL),
 ]
 
 # Jobs that build strictly and so may refuse the small copy with faults.
