@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entityforge.plans.build import EntityBuilder
+from entityforge.plans.build import BuildResult, EntityBuilder
 from entityforge.plans.definition import EntityDef, load_definitions
 from entityforge.sources.tables import new_run_folder
 
@@ -19,18 +19,25 @@ def declared_entities(definitions: str | Path = DEFINITIONS) -> list[EntityDef]:
     return load_definitions(sorted(Path(definitions).glob("*.toml")))
 
 
-def build_declared(
-    spark: SparkSession, tables_folder: str, definitions: str | Path, run_folder: str
-) -> DataFrame:
+def write_declared(
+    spark: SparkSession, tables_folder: str, definitions: str | Path, run_folder: str, sink_format: str = "avro"
+) -> list[BuildResult]:
     """Build and write all entities declared in ``definitions`` over the
     Parquet tables of ``tables_folder``, into ``run_folder``. Tables that
-    no entity defines are read as ``<tables_folder>/<name>.parquet``.
-    Returns one row per written entity: ``entity``, ``folder``, ``rows``."""
+    no entity defines are read as ``<tables_folder>/<name>.parquet``."""
     entities = declared_entities(definitions)
     names = {e.name for e in entities}
     stored = sorted({t for e in entities for t in e.tables() if t not in names})
     tables = {t: spark.read.parquet(os.path.join(tables_folder, f"{t}.parquet")) for t in stored}
-    results = EntityBuilder(spark, tables).write(entities, run_folder)
+    return EntityBuilder(spark, tables, sink_format=sink_format).write(entities, run_folder)
+
+
+def build_declared(
+    spark: SparkSession, tables_folder: str, definitions: str | Path, run_folder: str
+) -> DataFrame:
+    """:func:`write_declared`, reported as one row per written entity:
+    ``entity``, ``folder`` (its folder name) and ``rows``."""
+    results = write_declared(spark, tables_folder, definitions, run_folder)
     return spark.createDataFrame(
         [(r.entity, os.path.basename(r.folder), r.rows) for r in results],
         "entity string, folder string, rows bigint",

@@ -187,3 +187,14 @@ def test_declared_entities_round_trip(spark, data_dir, tmp_path):
         builder = EntityBuilder(spark, {})
         got = builder.read_output(entities[name], f"{run}/{report[name].folder}").collect()
         assert normalised([tuple(r) for r in got]) == want
+
+
+def test_command_line_builds_declared_entities(spark, data_dir, tmp_path):
+    from entityforge.__main__ import run
+
+    out = _run_folder(tmp_path)
+    written = run(spark, ["--tables", str(data_dir / "sf0.001"), "--definitions", str(declared.DEFINITIONS),
+                          "--out", out, "--format", "parquet"])
+    assert {e for e, _, _ in written} == {"example", "other", "province", "district_dimension"}
+    for entity, folder, rows in written:
+        assert spark.read.parquet(folder).count() == rows
