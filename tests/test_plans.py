@@ -132,3 +132,23 @@ def _example_plan(spark, folder):
 def test_built_in_functions_stay_in_the_jvm(spark, data_dir, capsys, job):
     plan = _plan(job(spark, str(data_dir / "sf0.001")), capsys)
     assert "EvalPython" not in plan
+
+
+def test_hot_repeated_key_in_one_source_fails(spark):
+    # Made-up rows: a third of the rows share one key.
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1L, id) AS id", "CAST(id AS STRING) AS value")
+    with pytest.raises(PySparkException, match="holds a key more than once: id=-1"):
+        strict_join_tables({"hot": rows}).collect()
+
+
+def test_outputs_go_to_the_configured_then_the_checkpoint_folder(spark):
+    from entityforge.sources.tables import OUTPUT_DIR_CONF, new_run_folder, output_root
+
+    configured = spark.conf.get(OUTPUT_DIR_CONF)
+    assert output_root(spark) == configured
+    assert new_run_folder(spark, "job") != new_run_folder(spark, "job")
+    spark.conf.unset(OUTPUT_DIR_CONF)
+    try:
+        assert output_root(spark) == spark.sparkContext.getCheckpointDir()
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, configured)
