@@ -19,7 +19,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityforge.functions import FunctionRegistry, default_registry, keep_english_name, surrogate_key
+from entityforge.functions import FunctionRegistry, default_registry, surrogate_key
 from entityforge.operators.surrogates import surrogate_collisions
 from entityforge.plans.build import EntityBuilder, project_rows
 from entityforge.plans.definition import Attribute, EntityDef, Field, Source
@@ -305,7 +305,9 @@ def election_province_totals(spark: SparkSession, folder: str) -> DataFrame:
 def province_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per English name: how many raw labels carry it, and their rows."""
     per_label = read_results(spark, folder).groupBy("province").agg(F.count(F.lit(1)).alias("rows"))
-    named = per_label.select(keep_english_name(F.col("province")).alias("name"), "rows")
+    # The report names every label, so a label of slashes alone names ''
+    # here rather than failing as it would in the dimension build.
+    named = per_label.select(F.substring_index(F.col("province"), "/", 1).alias("name"), "rows")
     return named.groupBy("name").agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))
 
 
