@@ -121,21 +121,25 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
     out_keys = list(key_names) if key_names is not None else list(sources[0].key)
     grain = [f"_k{i}" for i in range(width)]
 
+    # ``keyed`` carries the null-key check; ``rows`` is the same projection
+    # without it. Sources whose keys are counted in a separate branch check
+    # nulls there only, so a null key fails one stage, not two at once; the
+    # count must finish before any joined row exists, so no null escapes.
     keyed: list[DataFrame] = []
+    rows: list[DataFrame] = []
     for i, src in enumerate(sources):
-        checked = reject_null_keys(src.frame, src.key, src.name)
         payload = src.payload() or src.key
-        types = dict(checked.dtypes)
+        types = dict(src.frame.dtypes)
         # A source grouped on its key joins only by full outer join, which
         # adds no not-null filter; a plain alias keeps the partitioning its
         # grouping produced, so it is not shuffled again.
         mark = (lambda c, t: c) if src.unique else _non_null
-        keyed.append(
-            checked.select(
-                *[mark(F.col(k), types[k]).alias(g) for k, g in zip(src.key, grain)],
-                F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
-            )
-        )
+        cols = [
+            *[mark(F.col(k), types[k]).alias(g) for k, g in zip(src.key, grain)],
+            F.struct(*[F.col(c) for c in payload]).alias(f"_src{i}"),
+        ]
+        keyed.append(reject_null_keys(src.frame, src.key, src.name).select(*cols))
+        rows.append(src.frame.select(*cols))
 
     def key_text(i: int) -> Column:
         return _key_text([F.col(g) for g in grain], sources[i].key)
@@ -151,11 +155,11 @@ def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None
     if len(sources) == 1 and not unique and sources[0].derived:
         row = _single_source(sources[0], grain, key_text(0), repeated(0))
     elif len(sources) == 1 and not unique:
-        row = _gated_source(keyed[0], grain, repeated(0))
+        row = _gated_source(keyed[0], rows[0], grain, repeated(0))
     elif len(sources) == 1:
         row = keyed[0]
     else:
-        row = _raw_sources(keyed, raw, grain, repeated, lacking) if raw else None
+        row = _raw_sources(keyed, rows, raw, grain, repeated, lacking) if raw else None
         row = _add_unique_sources(row, keyed, raw, unique, grain, lacking)
     return row.select(
         *[F.col(g).alias(k) for g, k in zip(grain, out_keys)],
@@ -188,7 +192,7 @@ def _single_source(src: KeyedSource, grain: list[str], key_text: Column, repeate
     return grouped.where(guard.otherwise(F.lit(True)))
 
 
-def _gated_source(frame: DataFrame, grain: list[str], repeated: Column) -> DataFrame:
+def _gated_source(checked: DataFrame, frame: DataFrame, grain: list[str], repeated: Column) -> DataFrame:
     """One stored source whose keys must be unique, checked without moving
     its payload.
 
@@ -200,7 +204,7 @@ def _gated_source(frame: DataFrame, grain: list[str], repeated: Column) -> DataF
     read, so the rows stay where the scan put them, unsorted and
     unshuffled.
     """
-    counts = frame.select(*grain).groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"))
+    counts = checked.select(*grain).groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"))
     key_check = counts.agg(
         F.coalesce(F.max(F.when(F.col("_n") > 1, F.raise_error(repeated)).otherwise(F.lit(0))), F.lit(0)).alias(
             "_ok"
@@ -210,7 +214,7 @@ def _gated_source(frame: DataFrame, grain: list[str], repeated: Column) -> DataF
     return gated.drop("_ok")
 
 
-def _raw_sources(keyed, raw, grain, repeated, lacking) -> DataFrame:
+def _raw_sources(keyed, rows, raw, grain, repeated, lacking) -> DataFrame:
     """Several sources with no uniqueness guarantee.
 
     First the rows per key and source are counted over the key columns
@@ -234,7 +238,7 @@ def _raw_sources(keyed, raw, grain, repeated, lacking) -> DataFrame:
         guard = guard.when(F.col(f"_n{n}") == 0, F.raise_error(lacking(i)))
     row = counts.where(guard.otherwise(F.lit(True))).select(*grain)
     for i in raw:
-        row = row.join(keyed[i], grain, "inner")
+        row = row.join(rows[i], grain, "inner")
     return row
 
 
