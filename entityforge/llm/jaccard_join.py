@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from entityforge.llm.components import components
 from entityforge.llm.set_trie import SetTrie
-from entityforge.llm.texts import durable, map_texts, mixed, ngram_hashes, read_corpus, slabs, split_words
+from entityforge.llm.texts import durable, likely_in, map_texts, mixed, ngram_hashes, read_corpus, slabs, split_words
 
 WIDTH = 5
 PERCENT = 75
@@ -206,7 +206,8 @@ def similar_groups(docs: DataFrame, *, width: int = WIDTH, percent: int = PERCEN
         return [keys, pa.ListArray.from_arrays(offsets, values.view(np.int64))]
 
     fields = [StructField("own_key", BinaryType()), StructField("grams", ArrayType(LongType()))]
-    full = docs.join(likely.withColumnRenamed("rep", "doc_id"), "doc_id")
+    wanted = likely.withColumnRenamed("rep", "doc_id")
+    full = likely_in(docs, wanted, "doc_id").join(wanted, "doc_id")
     sets = map_texts(full, "text", fields, lambda: measure).where("key = own_key")
     sets = durable(sets.select(F.col("doc_id").alias("rep"), F.size("grams").alias("size"), "grams"))
 

@@ -189,6 +189,24 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+#: Bits of the filter below; 8 MB when all its parts are there.
+FILTER_BITS = 1 << 26
+
+
+def likely_in(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows of ``frame`` whose ``key`` is in ``wanted``, and a few others, found without a shuffle of ``frame``.
+
+    The keys' hashes are bits of a bitmap of bounded size, which is broadcast. The
+    more keys there are, the more other rows stay; none that is wanted is lost.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    marks = wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    marks = marks.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    rows = frame.select(F.struct("*").alias("row"), F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    byte = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return rows.join(F.broadcast(marks), "part").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("row.*")
+
+
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from entityforge.llm import jaccard_join
+from entityforge.llm import jaccard_join, texts
 from entityforge.llm.components import components
 from entityforge.llm.set_trie import SetTrie
 
@@ -79,3 +79,13 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (7, 7)], "a long, b long")
     got = dict(map(tuple, components(links).collect()))
     assert got == {i: 1 for i in range(2, 41)} | {51: 50}
+
+
+def test_filter_loses_no_wanted_row(spark, monkeypatch):
+    wanted = spark.range(0, 60000, 7).toDF("doc_id")
+    rows = spark.range(60000).selectExpr("id as doc_id", "'t' as bits")
+    for size in (1 << 26, 1 << 16):
+        monkeypatch.setattr(texts, "FILTER_BITS", size)
+        kept = texts.likely_in(rows, wanted, "doc_id")
+        assert kept.columns == rows.columns
+        assert kept.join(wanted, "doc_id").count() == wanted.count() <= kept.count() < 20000
