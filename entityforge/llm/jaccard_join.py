@@ -39,8 +39,10 @@ WIDTH = 5
 PERCENT = 75
 #: Text that a block of n-gram counts covers on average.
 BLOCK_TEXT_BYTES = 32 << 20
+#: Text whose n-grams a task holds at a time.
+BATCH_TEXT_BYTES = 12 << 20
 #: Documents in a block of a large group.
-GROUP_BLOCK = 1500
+GROUP_BLOCK = 500
 
 _REQUESTS = "block int, keys binary, sizes binary, marks binary, own binary"
 _REPLIES = "key binary, doc_id long, n_shingles long, n_shared long"
@@ -147,8 +149,8 @@ def _occurring_elsewhere(docs: DataFrame, width: int) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            if batch.num_rows:
-                yield _requests(batch, width, blocks)
+            for part in slabs(batch, "text", BATCH_TEXT_BYTES):
+                yield _requests(part, width, blocks)
 
     return docs.mapInArrow(ask, _REQUESTS).groupBy("block").applyInArrow(_replies, _REPLIES)
 
