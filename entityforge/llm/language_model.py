@@ -37,6 +37,7 @@ BLOCK_TEXT_BYTES = 16 << 20
 FREQUENT = 1 / 2000
 SAMPLED = 64
 SLICE_ROWS = 1 << 15
+SLICE_TEXT_BYTES = 10 << 20
 
 _END, _START = np.uint64(1), np.uint64(2)
 
@@ -95,9 +96,7 @@ def _count(docs: DataFrame, candidates: list[np.ndarray] | None) -> list[np.ndar
     """Words and pairs with their counts: those of a task that are frequent there, or the candidates."""
 
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in _slices(whole)):
             tokens = tokens_of(batch)
             out = [(2, 0, len(tokens.words)), (3, 0, batch.num_rows)]
             for kind, all_ in enumerate((tokens.words, tokens.pairs())):
@@ -164,6 +163,12 @@ def _occurrences(batch: pa.RecordBatch, base: int, frequent: Frequent, blocks: i
             yield int(block[a]), base, pack([words[a:b][starts], sizes, contexts[a:b], marks[a:b]]), None, None, None
 
 
+def _slices(batch: pa.RecordBatch):
+    """Runs of rows that are few enough, and short enough, to count at a time."""
+    for first in range(0, batch.num_rows, SLICE_ROWS):
+        yield from slabs(batch.slice(first, SLICE_ROWS), "text", SLICE_TEXT_BYTES)
+
+
 def _score_block(table: pa.Table, frequent: Frequent) -> pa.Table:
     """Sums over the occurrences of a block, by slice of documents, and the number of words it has learned."""
     own = table.filter(table.column("own").is_valid()).select(["slice", "own", "ids", "learned"])
@@ -237,8 +242,7 @@ def score(docs: DataFrame) -> DataFrame:
     def ask(batches):
         base = task_row_base()
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(first, SLICE_ROWS)
+            for part in _slices(batch):
                 for block, at, occurrences, own, ids, learned in _occurrences(part, base, frequent, blocks):
                     own_ids = None if ids is None else ids.to_pylist()
                     flags = None if learned is None else learned.tobytes()
