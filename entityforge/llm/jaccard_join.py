@@ -40,7 +40,7 @@ PERCENT = 75
 #: Text that a block of n-gram counts covers on average.
 BLOCK_TEXT_BYTES = 32 << 20
 #: Text whose n-grams a task holds at a time.
-BATCH_TEXT_BYTES = 12 << 20
+BATCH_TEXT_BYTES = 6 << 20
 #: Documents in a block of a large group.
 GROUP_BLOCK = 500
 
