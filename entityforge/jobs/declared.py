@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entityforge.functions.registry import FunctionRegistry
 from entityforge.plans.build import BuildResult, EntityBuilder
 from entityforge.plans.definition import EntityDef, load_definitions
 from entityforge.sources.tables import new_run_folder
@@ -20,16 +21,23 @@ def declared_entities(definitions: str | Path = DEFINITIONS) -> list[EntityDef]:
 
 
 def write_declared(
-    spark: SparkSession, tables_folder: str, definitions: str | Path, run_folder: str, sink_format: str = "avro"
+    spark: SparkSession,
+    tables_folder: str,
+    definitions: str | Path,
+    run_folder: str,
+    sink_format: str = "avro",
+    registry: FunctionRegistry | None = None,
 ) -> list[BuildResult]:
     """Build and write all entities declared in ``definitions`` over the
     Parquet tables of ``tables_folder``, into ``run_folder``. Tables that
-    no entity defines are read as ``<tables_folder>/<name>.parquet``."""
+    no entity defines are read as ``<tables_folder>/<name>.parquet``.
+    ``registry`` holds the functions that definitions may name; without it
+    these are the built-in ones."""
     entities = declared_entities(definitions)
     names = {e.name for e in entities}
     stored = sorted({t for e in entities for t in e.tables() if t not in names})
     tables = {t: spark.read.parquet(os.path.join(tables_folder, f"{t}.parquet")) for t in stored}
-    return EntityBuilder(spark, tables, sink_format=sink_format).write(entities, run_folder)
+    return EntityBuilder(spark, tables, registry, sink_format).write(entities, run_folder)
 
 
 def build_declared(

@@ -314,7 +314,11 @@ def province_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows sent two or more times with every value equal."""
     results = read_results(spark, folder)
-    copies = results.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Whole rows only move where their digest occurs again.
+    digest = F.xxhash64(*results.columns)
+    again = results.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    likely = results.join(again, digest == again.digest, "left_semi")
+    copies = likely.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") >= 2).select("result_id", "copies")
 
 

@@ -160,9 +160,9 @@ def entity_chain_three_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_as_source(spark: SparkSession, folder: str) -> DataFrame:
     """An entity, ``example_digest``, whose only source is ``example``
-    built in the same plan; a stored table named ``example`` is ignored."""
+    built in the same run; a stored table named ``example`` is ignored."""
     tables = record_tables(spark, folder, FIRST, SECOND)
-    return EntityBuilder(spark, tables).build([EXAMPLE_DIGEST, example_entity()])["example_digest"]
+    return _write_and_read(spark, "entity_as_source", tables, [EXAMPLE_DIGEST, example_entity()], "example_digest")
 
 
 def build_third_entity(spark: SparkSession, folder: str) -> DataFrame:

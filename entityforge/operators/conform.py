@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import FractionalType, IntegralType, _parse_datatype_string
 
 from entityforge.errors import DefinitionError
 
@@ -42,6 +42,12 @@ def check_schema(entity: str, attributes: Sequence[str], fields: Sequence) -> No
             raise DefinitionError(f"entity {entity}: field {f.name} has unknown type {f.type!r}") from exc
 
 
+def _whole_from_fraction(frame: DataFrame, name: str, target: str) -> bool:
+    """Whether a column that may hold fractions goes into a whole-number field."""
+    fractional = isinstance(frame.schema[name].dataType, FractionalType)
+    return fractional and isinstance(_parse_datatype_string(target), IntegralType)
+
+
 def conform(frame: DataFrame, fields: Sequence, entity: str) -> DataFrame:
     """Select ``frame``'s columns in schema order, typed, defaulted and
     checked for required values."""
@@ -58,7 +64,10 @@ def conform(frame: DataFrame, fields: Sequence, entity: str) -> DataFrame:
                     F.lit(f"entity {entity}: value of {f.name} does not fit type {f.type}: "),
                     raw.cast("string"),
                 )
-                value = F.when(raw.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)
+                lost = converted.isNull()
+                if _whole_from_fraction(frame, f.name, f.type):
+                    lost = lost | (converted.cast("double") != raw.cast("double"))
+                value = F.when(raw.isNotNull() & lost, F.raise_error(message)).otherwise(converted)
         elif f.default is not None:
             value = F.lit(f.default).cast(f.type)
         else:

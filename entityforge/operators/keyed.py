@@ -221,9 +221,13 @@ def _raw_sources(keyed, rows, raw, grain, repeated, lacking) -> DataFrame:
     alone: only keys (plus a small tag) shuffle, and the hash aggregation
     combines map-side, so a hot key leaves one partial row per task. Keys
     that occur once in every source survive the check, and the payloads
-    are then joined to them with plain inner joins, which are one to one;
-    the key table is already partitioned on the key and each payload
-    shuffles once.
+    are then joined to them one to one; the key table is already partitioned
+    on the key and each payload shuffles once.
+
+    The joins are left joins, though every key has a match: an inner join with
+    an empty source would be planned as an empty result, without the check. A
+    caller's own filter on a column of such a source can still have that
+    effect, so results are written before they are filtered.
     """
     tagged = [keyed[i].select(*grain, F.lit(n).alias("_t")) for n, i in enumerate(raw)]
     union = tagged[0]
@@ -238,7 +242,7 @@ def _raw_sources(keyed, rows, raw, grain, repeated, lacking) -> DataFrame:
         guard = guard.when(F.col(f"_n{n}") == 0, F.raise_error(lacking(i)))
     row = counts.where(guard.otherwise(F.lit(True))).select(*grain)
     for i in raw:
-        row = row.join(rows[i], grain, "inner")
+        row = row.join(rows[i], grain, "left")
     return row
 
 

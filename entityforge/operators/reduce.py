@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityforge.errors import DefinitionError
@@ -57,6 +57,13 @@ def grain_kinds(modes: Mapping[str, str], key: str) -> set[str]:
     return kinds
 
 
+def _total(table: str, column: str) -> Column:
+    """The sum of a column; one that does not fit fails the job in every session mode."""
+    total = F.try_sum(column)
+    message = F.raise_error(F.lit(f"table {table}: the sum of {column} does not fit its type"))
+    return F.when(total.isNull() & (F.count(column) > 0), message).otherwise(total)
+
+
 def reduce_table(table: str, frame: DataFrame, modes: Mapping[str, str], key: str) -> Reduced:
     """Reduce ``frame`` for the used columns ``modes`` (column to mode)."""
     missing = [c for c in modes if c not in frame.columns]
@@ -84,6 +91,6 @@ def reduce_table(table: str, frame: DataFrame, modes: Mapping[str, str], key: st
             raise DefinitionError(f"table {table} has no key column {key}")
         grain = [key]
         source = reject_null_keys(frame, [key], table)
-    totals = [F.sum(c).alias(c) for c in sums if c not in grain]
+    totals = [_total(table, c).alias(c) for c in sums if c not in grain]
     grouped = source.groupBy(*grain).agg(*totals) if totals else source.select(*grain).distinct()
     return Reduced(table, grouped, tuple(grain), tuple(used), True)

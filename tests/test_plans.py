@@ -91,7 +91,7 @@ def test_dimension_surrogate_is_computed_per_group(spark, data_dir, capsys):
     # The id check follows the grouping, so no MD5 runs on raw fact rows.
     assert not any("md5" in block for block in scan_filters)
     # The fact aggregation runs once, not again for the id check.
-    assert plan.count("partial_sum(") == 1
+    assert plan.count("partial_try_sum(") == 1
 
 
 def test_stored_source_with_grouped_source(spark, data_dir, capsys):
