@@ -15,19 +15,20 @@ from __future__ import annotations
 import os
 import zlib
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from entityforge.llm.texts import read_corpus, task_row_base
+from entityforge.llm.texts import read_corpus, slabs, task_row_base
 
 CAPACITY = 4096
 OPEN_SEQUENCES = 1024
 END_TOKEN = 1
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 
 class OpenSequences:
@@ -75,15 +76,15 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+    def of_texts(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; words that are new are encoded together."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        new = list(set(chain.from_iterable(split)) - self.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @cache
@@ -94,8 +95,9 @@ def _word_ids(definition: str) -> WordIds:
 def _pack_batch(batch: pa.RecordBatch, ids: WordIds, sequences: OpenSequences) -> pa.RecordBatch:
     end, width = np.array([END_TOKEN], "<u4").tobytes(), 4 * sequences.capacity
     owner, piece, length, crc = [], [], [], []
-    for row, text in enumerate(batch.column("text")):
-        tokens = ids.of_text(text.as_py()) + end
+    texts = (ids.of_texts(part.column("text").to_pylist()) for part in slabs(batch, "text"))
+    for row, tokens in enumerate(chain.from_iterable(texts)):
+        tokens += end
         for number, at in enumerate(range(0, len(tokens), width)):
             part = tokens[at : at + width]
             owner.append(row)
