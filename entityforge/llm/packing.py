@@ -13,6 +13,7 @@ the end token alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import cache
 from itertools import chain
@@ -66,6 +67,10 @@ class OpenSequences:
         return sequence, self.capacity - room
 
 
+#: A letter and the stop after it never share a token. Apart, there are fewer different words.
+_BEFORE_STOP = re.compile("([a-z])([.,])")
+
+
 class WordIds(dict):
     """The token ids of words as little-endian bytes, for a tokenizer that treats words between spaces apart."""
 
@@ -75,13 +80,32 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closing = np.zeros(max(tokens.values()) + 1, bool)
+        self.closing[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+
+    def _of_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone, read as one text: each ends with the token that closes it.
+
+        Nothing is returned if a word falls into several parts, as a few letters
+        do when they are lower-cased.
+        """
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(words) else []
 
     def of_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; words that are new are encoded together."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        lowered = ((text or "").encode().lower().decode().replace("\n", " ") for text in texts)
+        split = [_BEFORE_STOP.sub(r"\1 \2", text).split(" ") for text in lowered]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         new = list(set(chain.from_iterable(split)) - self.keys())
+        letters = [word for word in new if word.isalpha()]
+        self.update(zip(letters, self._of_letters(letters), strict=False))
+        new = [word for word in new if word not in self]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
         return [b"".join(map(self.__getitem__, words)) for words in split]
