@@ -103,15 +103,21 @@ THIRD_ENTITY = EntityDef(
     schema=(Field("id", "bigint"), Field("time", "int"), Field("third", "int")),
 )
 
-TYPED_SECOND = EntityDef(
-    "typed_second",
-    (
-        _attr("id", "identity", (SECOND, ["id"])),
-        _attr("number", "stringToInt", (SECOND, ["value"])),
-        _attr("created", "identity", (SECOND, ["created_at"])),
-    ),
-    schema=(Field("id", "bigint"), Field("number", "int"), Field("created", "int")),
-)
+
+def typed_entity(name: str, table: str) -> EntityDef:
+    """A keyed export with its value as a number."""
+    return EntityDef(
+        name,
+        (
+            _attr("id", "identity", (table, ["id"])),
+            _attr("number", "stringToInt", (table, ["value"])),
+            _attr("created", "identity", (table, ["created_at"])),
+        ),
+        schema=(Field("id", "bigint"), Field("number", "int"), Field("created", "int")),
+    )
+
+
+TYPED_SECOND = typed_entity("typed_second", SECOND)
 
 
 def _write_and_read(

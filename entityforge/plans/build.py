@@ -147,6 +147,7 @@ class EntityBuilder:
             spec.check_arity(sum(len(s.columns) for s in attr.sources))
         if e.schema is not None:
             check_schema(e.name, names, e.schema)
+            self._writer_schema(e)
         if e.unique_output is not None and e.unique_output not in output_columns(e):
             raise DefinitionError(f"entity {e.name}: unique_output {e.unique_output} is not an output column")
 
@@ -230,14 +231,15 @@ class EntityBuilder:
         if self.sink_format == "parquet":
             frame.write.mode("errorifexists").parquet(path)
             return int(rows.get["rows"])
-        schema = None
-        if e.schema is not None:
-            schema = avro.record_schema(
-                e.name, [(f.name, f.type, f.required, f.default) for f in e.schema]
-            )
-        avro.write_avro(frame, path, schema)
+        avro.write_avro(frame, path, self._writer_schema(e))
         return int(rows.get["rows"])
 
+    def _writer_schema(self, e: EntityDef) -> str | None:
+        """The Avro schema of the entity's files; a type that Avro lacks is a definition error."""
+        if e.schema is None or self.sink_format != "avro":
+            return None
+        return avro.record_schema(e.name, [(f.name, f.type, f.required, f.default) for f in e.schema])
+
     def read_output(self, e: EntityDef, path: str) -> DataFrame:
         """Read a written entity back, with its declared column types."""
         if self.sink_format == "parquet":

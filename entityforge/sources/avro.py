@@ -15,6 +15,15 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructType,
+    _parse_datatype_string,
+)
 
 from entityforge.errors import DefinitionError
 
@@ -37,23 +46,40 @@ AVRO_TYPES: dict[str, Any] = {
 }
 
 
-def avro_field_type(spark_type: str) -> Any:
+def avro_field_type(spark_type: str, name: str = "value") -> Any:
+    """The Avro type of a Spark type's text; nested records are named after ``name``."""
     key = spark_type.strip().lower()
-    if key not in AVRO_TYPES:
-        raise DefinitionError(f"no Avro type for Spark type {spark_type!r}")
-    return AVRO_TYPES[key]
+    return AVRO_TYPES[key] if key in AVRO_TYPES else _nested_type(_parse_datatype_string(spark_type), name)
+
+
+def _nested_type(kind: DataType, name: str) -> Any:
+    if isinstance(kind, DecimalType):
+        return {"type": "bytes", "logicalType": "decimal", "precision": kind.precision, "scale": kind.scale}
+    if isinstance(kind, ArrayType):
+        return {"type": "array", "items": ["null", _nested_type(kind.elementType, name)]}
+    if isinstance(kind, MapType) and isinstance(kind.keyType, StringType):
+        return {"type": "map", "values": ["null", _nested_type(kind.valueType, name)]}
+    if isinstance(kind, StructType):
+        fields = [{"name": f.name, "type": ["null", _nested_type(f.dataType, f"{name}_{f.name}")]} for f in kind]
+        return {"type": "record", "name": name, "fields": fields}
+    if kind.simpleString() not in AVRO_TYPES:
+        raise DefinitionError(f"no Avro type for Spark type {kind.simpleString()!r}")
+    return AVRO_TYPES[kind.simpleString()]
 
 
 def record_schema(name: str, fields: Sequence[tuple[str, str, bool, Any]]) -> str:
     """Avro record schema text for ``(name, spark_type, required, default)``
     fields. A field that is not required is a union with null; ``default``
-    of ``None`` means no default."""
+    of ``None`` means no default. Only plain types carry their default in the
+    schema; written rows hold it anyway."""
     out = []
     for fname, ftype, required, default in fields:
-        avro_type = avro_field_type(ftype)
+        avro_type = avro_field_type(ftype, fname)
         entry: dict[str, Any] = {"name": fname, "type": avro_type if required else ["null", avro_type]}
-        if default is not None:
+        if default is not None and isinstance(avro_type, str):
             entry["default"] = default
+            if not required:
+                entry["type"] = [avro_type, "null"]  # a default belongs to the first type
         out.append(entry)
     safe = "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in name) or "record"
     if safe[0].isdigit():

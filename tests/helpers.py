@@ -14,6 +14,9 @@ TABLES = (
     "third_records",
     "record_lines",
     "district_results",
+    "second_records_later",
+    "nation",
+    "customer",
 )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from entityforge.jobs import elections, records
+from entityforge.jobs import elections, joined, records, results, upkeep
 from helpers import duckdb_rows, normalised, spark_rows
 
 CASES = [
@@ -53,6 +53,11 @@ CASES = [
     (elections.province_label_variants, elections.LABEL_VARIANTS_SQL),
     (elections.repeated_result_rows, elections.REPEATED_ROWS_SQL),
     (elections.surrogate_key_collisions, elections.SURROGATE_COLLISIONS_SQL),
+    (results.build_results_star, results.RESULT_FACTS_SQL),
+    (results.final_district_results, results.FINAL_RESULTS_SQL),
+    (upkeep.entity_rebuild_diff, upkeep.REBUILD_CHANGES_SQL),
+    (joined.build_nation_dimension, joined.NATION_TOTALS_SQL),
+    (joined.build_with_user_functions, joined.ACTIVITY_SQL),
 ]
 
 # Jobs that build strictly and so may refuse the small copy with faults.
@@ -78,6 +83,10 @@ STRICT = {
     elections.fn_surrogate_key,
     elections.fn_surrogate_key_multi,
     elections.fn_sum,
+    results.build_results_star,
+    upkeep.entity_rebuild_diff,
+    joined.build_nation_dimension,
+    joined.build_with_user_functions,
 }
 
 
