@@ -44,19 +44,25 @@ def _value(parsed: Column, name: str, avro_type: str) -> Column:
     return F.when(fits, value)
 
 
-def typed_record(line: Column, schema: dict) -> Column:
-    """A struct with the schema's fields, or null when the line is bad."""
+def typed_records(lines: DataFrame, schema: dict) -> DataFrame:
+    """``file``, ``line_number`` and ``record``: a struct with the schema's fields, null when the line is bad."""
     for field in schema["fields"]:
         if not isinstance(field["type"], str) or field["type"] not in FIELD_TYPES:
             raise DefinitionError(f"field {field['name']}: no JSON conversion to {field['type']}")
+    line, place = F.col("line"), ["file", "line_number"]
     # The parser stops after one value. Text behind it breaks a list or an object around the line.
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    single = single & F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
-    parsed = F.when(single & ~line.rlike(_LONE_SURROGATE), F.try_variant_get(listed, "$[0]", "variant"))
-    values = [_value(parsed, f["name"], f["type"]).alias(f["name"]) for f in schema["fields"]]
-    record = F.struct(*values)
-    return F.when(F.forall(F.array(*[v.isNotNull() for v in values]), lambda known: known), record)
+    whole = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull() & ~line.rlike(_LONE_SURROGATE)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.when(whole, line), F.lit("]")))
+    single = F.try_variant_get("listed", "$[1]", "variant").isNull()
+    parsed = F.when(single, F.try_variant_get("listed", "$[0]", "variant"))
+    values = [_value(F.col("parsed"), f["name"], f["type"]).alias(f["name"]) for f in schema["fields"]]
+    # One step each, so that every line is parsed once and not once per field.
+    rows = lines.select(*place, listed.alias("listed")).select(*place, parsed.alias("parsed"))
+    rows = rows.select(*place, F.struct(*values).alias("record"))
+    known = F.lit(True)
+    for field in schema["fields"]:
+        known = known & F.col("record").getField(field["name"]).isNotNull()
+    return rows.select(*place, F.when(known, F.col("record")).alias("record"))
 
 
 def convert_files(spark: SparkSession, lines: DataFrame, schema_file: str | Path, folder: str) -> DataFrame:
@@ -67,7 +73,7 @@ def convert_files(spark: SparkSession, lines: DataFrame, schema_file: str | Path
     ``bad_lines`` and ``first_bad_line``. Returns the records as written.
     """
     text = Path(schema_file).read_text(encoding="utf-8")
-    checked = lines.select("file", "line_number", typed_record(F.col("line"), json.loads(text)).alias("record"))
+    checked = typed_records(lines, json.loads(text))
     bad = F.col("record").isNull()
     status = checked.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -14,14 +14,13 @@ import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from entityforge.errors import DefinitionError
 from entityforge.jobs import joined, results, upkeep
 from entityforge.plans.build import EntityBuilder
 from entityforge.plans.definition import Attribute, EntityDef, Field, Source
 from entityforge.sources import avro
-from entityforge.sources.typed_lines import typed_record
+from entityforge.sources.typed_lines import typed_records
 from test_brute_force import python_int
 
 RECORD = "id bigint, created_at int, value string"
@@ -133,8 +132,8 @@ BAD = [
 
 
 def test_typed_lines(spark):
-    frame = spark.createDataFrame([(i, line) for i, line in enumerate([g for g, _ in GOOD] + BAD)], "i int, line string")
-    got = dict(frame.select("i", typed_record(F.col("line"), SCHEMA)).collect())
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate([g for g, _ in GOOD] + BAD)], "line_number int, line string")
+    got = dict(typed_records(frame.selectExpr("'f' as file", "*"), SCHEMA).drop("file").collect())
     assert [tuple(got[i]) for i in range(len(GOOD))] == [want for _, want in GOOD]
     assert [BAD[i - len(GOOD)] for i in got if i >= len(GOOD) and got[i] is not None] == []
 
