@@ -1,29 +1,18 @@
-"""Named source tables and the folder that entity outputs go to."""
+"""The folder that entity outputs go to."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from entityforge.errors import DefinitionError
 
 OUTPUT_DIR_CONF = "entityforge.output.dir"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several Parquet tables of one folder, keyed by name."""
-    return {n: read_table(spark, folder, n) for n in names}
-
-
 def output_root(spark: SparkSession) -> str:
     """The shared folder under which entity outputs are written.
 

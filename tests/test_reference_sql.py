@@ -1,8 +1,7 @@
 """Each job against its reference SQL, run by DuckDB over the same tables.
 
 Jobs run on the regular tables and on the small copy with nulls, repeated
-rows and repeated keys. A strict build may fail there, and then must fail
-with a raised error rather than return rows.
+rows and repeated keys, where a strict build has to refuse a faulty key.
 """
 
 from __future__ import annotations
@@ -60,44 +59,16 @@ CASES = [
     (joined.build_with_user_functions, joined.ACTIVITY_SQL),
 ]
 
-# Jobs that build strictly and so may refuse the small copy with faults.
-STRICT = {
-    records.build_example_entity,
-    records.build_other_entity,
-    records.build_entity_set,
-    records.entity_chain_three_levels,
-    records.entity_as_source,
-    records.project_attributes,
-    records.conform_to_schema,
-    records.fn_string_to_int,
-    records.mode_all,
-    records.join_one_to_one,
-    records.combine_across_sources_order,
-    records.entity_sink_roundtrip,
-    elections.build_province_dimension,
-    elections.province_rollup_from_districts,
-    elections.build_district_dimension,
-    elections.build_candidate_dimension,
-    elections.fn_combine_strings,
-    elections.fn_keep_english_name,
-    elections.fn_surrogate_key,
-    elections.fn_surrogate_key_multi,
-    elections.fn_sum,
-    results.build_results_star,
-    upkeep.entity_rebuild_diff,
-    joined.build_nation_dimension,
-    joined.build_with_user_functions,
-}
+# Jobs that must refuse the small copy, and what their error says.
+REFUSED = {joined.build_nation_dimension: "table customer has a row with a null key"}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, dataset, job, sql):
     folder = data_dir / dataset
-    try:
-        got = spark_rows(job(spark, str(folder)))
-    except PySparkException as exc:
-        assert dataset == "odd" and job in STRICT, f"{job.__name__} failed: {exc}"
-        assert "USER_RAISED_EXCEPTION" in str(exc) or "null" in str(exc).lower()
+    if dataset == "odd" and job in REFUSED:
+        with pytest.raises(PySparkException, match=REFUSED[job]):
+            job(spark, str(folder)).collect()
         return
-    assert normalised(got) == normalised(duckdb_rows(folder, sql))
+    assert normalised(spark_rows(job(spark, str(folder)))) == normalised(duckdb_rows(folder, sql))
