@@ -13,7 +13,6 @@ the end token alone.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import cache
 from itertools import chain
@@ -23,13 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from entityforge.llm.texts import read_corpus, slabs, task_row_base
+from entityforge.llm.texts import folded_bytes, read_corpus, slabs, split_words, task_row_base
 
 CAPACITY = 4096
 OPEN_SEQUENCES = 1024
 END_TOKEN = 1
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 800_000
+#: Slots for words whose ids a task remembers, and room for these ids.
+TABLE_BITS = 21
+POOL_IDS = 1 << 24
 
 
 class OpenSequences:
@@ -67,15 +67,21 @@ class OpenSequences:
         return sequence, self.capacity - room
 
 
-#: A letter and the stop after it never share a token. Apart, there are fewer different words.
-_BEFORE_STOP = re.compile("([a-z])([.,])")
+#: Bytes of words, with A-Z lower-cased; words end at spaces and line breaks.
+_WORDS = folded_bytes([b for b in range(256) if b not in (10, 32)])
+#: Stands for a zero byte, which belongs to words too; no UTF-8 text has it.
+_ZERO = 255
+_WORDS[0] = _ZERO
 
 
-class WordIds(dict):
-    """The token ids of words as little-endian bytes, for a tokenizer that treats words between spaces apart."""
+class WordIds:
+    """The token ids of texts, for a tokenizer that lower-cases and treats words between spaces apart.
+
+    The ids of words that were met stay in a pool of bounded size. A table finds
+    them by the word's 64-bit hash; of words that share a slot, the last one stays.
+    """
 
     def __init__(self, definition: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
@@ -83,32 +89,63 @@ class WordIds(dict):
         tokens = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closing = np.zeros(max(tokens.values()) + 1, bool)
         self.closing[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.start = np.zeros((2, 1 << TABLE_BITS), np.uint64)
+        self.length = np.zeros(1 << TABLE_BITS, np.int32)
+        self.pool, self.used = np.zeros(POOL_IDS, np.uint32), 0
 
-    def _of_letters(self, words: list[str]) -> list[bytes]:
+    def _of_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of words of letters alone, read as one text: each ends with the token that closes it.
 
         Nothing is returned if a word falls into several parts, as a few letters
         do when they are lower-cased.
         """
-        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(found[0].ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(words) else []
-
-    def of_texts(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; words that are new are encoded together."""
-        lowered = ((text or "").encode().lower().decode().replace("\n", " ") for text in texts)
-        split = [_BEFORE_STOP.sub(r"\1 \2", text).split(" ") for text in lowered]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = list(set(chain.from_iterable(split)) - self.keys())
-        letters = [word for word in new if word.isalpha()]
-        self.update(zip(letters, self._of_letters(letters), strict=False))
-        new = [word for word in new if word not in self]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else None
+
+    def _of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any words, one after the other, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids of new words to the pool; returns where each begins and how many it has."""
+        start, length = np.zeros((2, len(words)), np.int64)
+        letters = np.array([word.isalpha() for word in words], bool)
+        for group, encode in ((np.flatnonzero(letters), self._of_letters), (np.flatnonzero(~letters), self._of_words)):
+            if len(group):
+                chosen = [words[i] for i in group.tolist()]
+                ids, counts = encode(chosen) or self._of_words(chosen)
+                if self.used + len(ids) > len(self.pool):
+                    self.pool = np.concatenate([self.pool[: self.used], np.zeros(len(ids), np.uint32)])
+                self.pool[self.used : self.used + len(ids)] = ids
+                start[group], length[group] = self.used + np.cumsum(counts) - counts, counts
+                self.used += len(ids)
+        return start, length
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has."""
+        if self.used > POOL_IDS // 2:
+            self._forget()
+        # A letter and the stop after it never share a token. Apart, there are fewer different words.
+        words = split_words(texts, _WORDS, apart=b".,")
+        slots = (words.hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        start, length = self.start[slots].astype(np.int64), self.length[slots].astype(np.int64)
+        missing = np.flatnonzero(self.words[slots] != words.hashes)
+        if len(missing):
+            _, first, place = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
+            new = missing[first]
+            data = _WORDS[words.data].tobytes().replace(bytes([_ZERO]), b"\0")
+            ranges = zip(words.start[new].tolist(), words.end[new].tolist(), strict=True)
+            made = self._learn([data[a:b].decode() for a, b in ranges])
+            self.words[slots[new]], self.start[slots[new]], self.length[slots[new]] = words.hashes[new], *made
+            start[missing], length[missing] = made[0][place], made[1][place]
+        ends = np.cumsum(length)
+        ids = self.pool[np.repeat(start - ends + length, length) + np.arange(length.sum())]
+        return ids, np.diff(np.append(0, ends)[np.append(0, np.cumsum(words.counts))])
 
 
 @cache
@@ -117,17 +154,21 @@ def _word_ids(definition: str) -> WordIds:
 
 
 def _pack_batch(batch: pa.RecordBatch, ids: WordIds, sequences: OpenSequences) -> pa.RecordBatch:
-    end, width = np.array([END_TOKEN], "<u4").tobytes(), 4 * sequences.capacity
     owner, piece, length, crc = [], [], [], []
-    texts = (ids.of_texts(part.column("text").to_pylist()) for part in slabs(batch, "text"))
-    for row, tokens in enumerate(chain.from_iterable(texts)):
-        tokens += end
-        for number, at in enumerate(range(0, len(tokens), width)):
-            part = tokens[at : at + width]
-            owner.append(row)
-            piece.append(number)
-            length.append(len(part) // 4)
-            crc.append(zlib.crc32(part))
+    row = 0
+    for part in slabs(batch, "text"):
+        found, counts = ids.of_texts(part.column("text"))
+        ends = np.cumsum(counts)
+        tokens = memoryview(np.insert(found, ends, END_TOKEN).astype("<u4")).cast("B")
+        at = 0
+        for end in (ends + np.arange(1, len(ends) + 1)).tolist():
+            for number, first in enumerate(range(at, end, sequences.capacity)):
+                last = min(end, first + sequences.capacity)
+                owner.append(row)
+                piece.append(number)
+                length.append(last - first)
+                crc.append(zlib.crc32(tokens[4 * first : 4 * last]))
+            row, at = row + 1, end
     sequence, offset = np.zeros((2, len(owner)), np.int64)
     for at in np.argsort(-np.array(length), kind="stable").tolist():
         sequence[at], offset[at] = sequences.place(length[at])

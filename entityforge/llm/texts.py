@@ -25,7 +25,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0x5851F42D4C957F2D
 
 
-def _folded(word_bytes: list[int]) -> np.ndarray:
+def folded_bytes(word_bytes: list[int]) -> np.ndarray:
     """Byte table: 0 for bytes outside words, else the byte with A-Z lower-cased."""
     table = np.zeros(256, np.uint8)
     table[word_bytes] = word_bytes
@@ -34,9 +34,9 @@ def _folded(word_bytes: list[int]) -> np.ndarray:
 
 
 #: Words are runs of anything but ASCII white space.
-UNSPACED = _folded([b for b in range(256) if b != 32 and not 9 <= b <= 13])
+UNSPACED = folded_bytes([b for b in range(256) if b != 32 and not 9 <= b <= 13])
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-ALPHANUMERIC = _folded([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+ALPHANUMERIC = folded_bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 
 
 class Words(NamedTuple):
@@ -96,13 +96,17 @@ def range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed((sums[end - 1] - sums[start] + terms[start]) * down[start])
 
 
-def split_words(texts: pa.Array, folded: np.ndarray = UNSPACED) -> Words:
-    """The words of every text."""
+def split_words(texts: pa.Array, folded: np.ndarray = UNSPACED, apart: bytes = b"") -> Words:
+    """The words of every text; a byte of ``apart`` after a letter from a to z begins a new word."""
     data, offsets = text_bytes(texts)
     inside = folded[data] > 0
     cuts = offsets[offsets < len(data)]
     before, after = np.zeros((2, len(data)), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
+    if apart:
+        low = folded[data]
+        parts = np.flatnonzero(np.isin(low[1:], np.frombuffer(apart, np.uint8)) & (low[:-1] >= 97) & (low[:-1] <= 122))
+        before[parts + 1] = after[parts] = False
     before[cuts] = False
     after[cuts[cuts > 0] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
