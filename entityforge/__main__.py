@@ -1,8 +1,12 @@
 """Command line: build every entity declared in a folder of definitions.
 
     python -m entityforge --tables DIR --definitions DIR --out DIR [--format avro|parquet]
+                          [--functions MODULE]
 
-Tables are read as ``<tables>/<name>.parquet``. Each entity is written as
+Tables are read as ``<tables>/<name>.parquet``, or as ``<tables>/<name>.avro``
+where the definitions folder has a schema file ``<name>.avsc``. ``--functions``
+names an importable module whose function ``register(registry)`` adds the
+functions that definitions may use beside the built-in ones. Each entity is written as
 ``<out>/<name>_results``; ``<out>`` must not exist yet, so a rerun never
 mixes with an earlier or interrupted run. The session comes from the
 environment (for instance ``spark-submit`` settings), so the same command
@@ -12,12 +16,14 @@ runs locally and on a cluster.
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from entityforge.functions.registry import default_registry
 from entityforge.jobs.declared import write_declared
 
 
@@ -25,12 +31,16 @@ def run(spark: SparkSession, argv: Sequence[str]) -> list[tuple[str, str, int]]:
     """Parse ``argv``, build and write the declared entities, and return
     ``(entity, folder, rows)`` for each one written."""
     parser = argparse.ArgumentParser(prog="entityforge", description=__doc__.split("\n\n")[0])
-    parser.add_argument("--tables", required=True, help="folder of <table>.parquet source tables")
+    parser.add_argument("--tables", required=True, help="folder of the source tables")
     parser.add_argument("--definitions", required=True, help="folder of *.toml entity definitions")
     parser.add_argument("--out", required=True, help="new folder to write the entities into")
     parser.add_argument("--format", default="avro", choices=["avro", "parquet"], help="output file format")
+    parser.add_argument("--functions", help="module whose register(registry) adds functions")
     args = parser.parse_args(argv)
-    results = write_declared(spark, args.tables, Path(args.definitions), args.out, args.format)
+    registry = default_registry()
+    if args.functions:
+        importlib.import_module(args.functions).register(registry)
+    results = write_declared(spark, args.tables, Path(args.definitions), args.out, args.format, registry)
     return [(r.entity, r.folder, r.rows) for r in results]
 
 

@@ -10,16 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from entityforge.functions.registry import FunctionRegistry
 from entityforge.plans.build import BuildResult, EntityBuilder
 from entityforge.plans.definition import EntityDef, load_definitions
+from entityforge.sources.avro import read_avro
 from entityforge.sources.tables import new_run_folder
 
 DEFINITIONS = Path(__file__).resolve().parent.parent / "definitions"
 
+REPORTED_VALUES_SQL = "SELECT DISTINCT id, value FROM third_records"
+
 
 def declared_entities(definitions: str | Path = DEFINITIONS) -> list[EntityDef]:
     """The entities declared by the ``*.toml`` files of a folder."""
     return load_definitions(sorted(Path(definitions).glob("*.toml")))
 
 
+def source_table(spark: SparkSession, tables_folder: str, definitions: str | Path, name: str) -> DataFrame:
+    """The stored table ``name``.
+
+    A schema file ``<name>.avsc`` beside the definitions declares that the
+    table is stored as Avro, in ``<tables_folder>/<name>.avro``, and is read
+    under that schema. Other tables are Parquet.
+    """
+    schema = Path(definitions, f"{name}.avsc")
+    if schema.exists():
+        return read_avro(spark, os.path.join(tables_folder, f"{name}.avro"), schema.read_text(encoding="utf-8"))
+    return spark.read.parquet(os.path.join(tables_folder, f"{name}.parquet"))
+
+
 def write_declared(
     spark: SparkSession,
     tables_folder: str,
@@ -29,14 +45,14 @@ def write_declared(
     registry: FunctionRegistry | None = None,
 ) -> list[BuildResult]:
     """Build and write all entities declared in ``definitions`` over the
-    Parquet tables of ``tables_folder``, into ``run_folder``. Tables that
-    no entity defines are read as ``<tables_folder>/<name>.parquet``.
+    tables of ``tables_folder``, into ``run_folder``. Tables that no entity
+    defines are read by :func:`source_table`.
     ``registry`` holds the functions that definitions may name; without it
     these are the built-in ones."""
     entities = declared_entities(definitions)
     names = {e.name for e in entities}
     stored = sorted({t for e in entities for t in e.tables() if t not in names})
-    tables = {t: spark.read.parquet(os.path.join(tables_folder, f"{t}.parquet")) for t in stored}
+    tables = {t: source_table(spark, tables_folder, definitions, t) for t in stored}
     return EntityBuilder(spark, tables, registry, sink_format).write(entities, run_folder)
 
 

@@ -178,6 +178,7 @@ def test_declared_entities_round_trip(spark, data_dir, tmp_path):
         "other": records.OTHER_ENTITY_SQL,
         "province": elections.PROVINCE_DIMENSION_SQL,
         "district_dimension": elections.DISTRICT_DIMENSION_SQL,
+        "reported_values": declared.REPORTED_VALUES_SQL,
     }
     assert set(report) == set(expected)
     entities = {e.name: e for e in declared.declared_entities()}
@@ -195,6 +196,6 @@ def test_command_line_builds_declared_entities(spark, data_dir, tmp_path):
     out = _run_folder(tmp_path)
     written = run(spark, ["--tables", str(data_dir / "sf0.001"), "--definitions", str(declared.DEFINITIONS),
                           "--out", out, "--format", "parquet"])
-    assert {e for e, _, _ in written} == {"example", "other", "province", "district_dimension"}
+    assert {e for e, _, _ in written} == {"example", "other", "province", "district_dimension", "reported_values"}
     for entity, folder, rows in written:
         assert spark.read.parquet(folder).count() == rows

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from entityforge.__main__ import run
 from entityforge.functions.registry import default_registry
 from entityforge.jobs import declared, elections, json_lines, records
 from entityforge.operators.conform import conform
 from entityforge.operators.reduce import _total
 from entityforge.plans import Field
+from entityforge.sources import avro
 
 RECORD = "id bigint, created_at int, value string"
 
@@ -73,10 +75,7 @@ def test_numeric_dataset_names_and_single_surrogates(spark, tmp_path):
     assert [r.file for r in json_lines.json_line_rejects(spark, str(tmp_path)).collect()] == ["8/b.jsonl"]
 
 
-def test_declared_builds_take_user_functions(spark, tmp_path):
-    folder = store(spark, tmp_path, first_records=[(1, 5, "a")])
-    (tmp_path / "shout.toml").write_text(
-        """name = "shouted"
+SHOUTED = """name = "shouted"
 unique_output = "id"
 [attributes.id]
 fn = "identity"
@@ -85,13 +84,38 @@ sources = [{ table = "first_records", columns = ["id"] }]
 fn = "shout"
 sources = [{ table = "first_records", columns = ["value"] }]
 """
-    )
+
+
+def test_declared_builds_take_user_functions(spark, tmp_path):
+    folder = store(spark, tmp_path, first_records=[(1, 5, "a")])
+    (tmp_path / "shout.toml").write_text(SHOUTED)
     registry = default_registry()
     registry.register("shout", lambda value: F.upper(value))
     built = declared.write_declared(spark, folder, tmp_path, str(tmp_path / "out"), "parquet", registry)
     assert spark.read.parquet(built[0].folder).collect() == [(1, "A")]
 
 
+def test_command_line_takes_functions_of_a_module_and_avro_tables(spark, tmp_path, monkeypatch):
+    (tmp_path / "shout.toml").write_text(SHOUTED)
+    (tmp_path / "shouting.py").write_text(
+        "from pyspark.sql import functions as F\n\ndef register(registry):\n    registry.register('shout', F.upper)\n"
+    )
+    monkeypatch.syspath_prepend(str(tmp_path))
+    # The schema widens id and fills value in where the files lack it.
+    fields = [("id", "bigint", True, None), ("value", "string", True, "none")]
+    (tmp_path / "first_records.avsc").write_text(avro.record_schema("first", fields))
+    stored = tmp_path / "first_records.avro"
+    avro.write_avro(spark.createDataFrame([(1, "a")], "id int, value string").coalesce(1), str(stored), avro.record_schema(
+        "first", [("id", "int", True, None), ("value", "string", True, None)]))
+    avro.write_avro(spark.createDataFrame([(2,)], "id int").coalesce(1), str(stored / "more"), avro.record_schema(
+        "first", [("id", "int", True, None)]))
+    for file in (stored / "more").glob("part-*"):
+        (stored / file.name).write_bytes(file.read_bytes())
+    args = ["--tables", tmp_path, "--definitions", tmp_path, "--out", tmp_path / "out", "--format", "parquet"]
+    ((_, folder, rows),) = run(spark, [*map(str, args), "--functions", "shouting"])
+    assert rows == 2 and sorted(map(tuple, spark.read.parquet(folder).collect())) == [(1, "A"), (2, "NONE")]
+
+
 def test_repeated_rows_are_those_with_every_value_equal(spark, data_dir):
     rows = elections.read_results(spark, str(data_dir / "odd"))
     full = rows.groupBy(*rows.columns).count().where("count > 1").select("result_id", "count")
