@@ -8,8 +8,9 @@ passage of any item that ends at each word. Words inside a passage of
 Only stretches that can hold a passage enter the automaton: all their words,
 and all pairs of neighbouring words, occur in some item.
 
-The automaton is sent to every executor, so the items' total size is checked
-first; ``MAX_ITEM_BYTES`` bounds it. Benchmarks do not grow with the corpus.
+A task holds one automaton at a time, so its size is bounded: a benchmark of more than
+``PART_BYTES`` is divided, the documents are searched for each part in turn, and
+the few that have hits are brought together at the end. Most benchmarks are one part.
 
 Null or empty texts have no words and no hits. Items without words are
 ignored. Items of the same id count once; the words of an item without an id
@@ -18,16 +19,31 @@ are hits like any others, but no id is reported for it.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
-from entityforge.llm.texts import ALPHANUMERIC, map_texts, ngram_hashes, read_corpus, split_words, with_text
+from entityforge.llm.texts import (
+    ALPHANUMERIC,
+    Words,
+    durable,
+    mark_likely,
+    ngram_hashes,
+    read_corpus,
+    split_words,
+    text_function,
+    with_text,
+)
 
 WINDOW = 10
-MAX_ITEM_BYTES = 64 << 20
+#: Text of benchmark items that one automaton holds; it takes up to a hundred times as much memory.
+PART_BYTES = 2 << 20
+
+_FOUND = "struct<n_words:long,ranges:array<struct<start:long,end:long>>,items:array<string>>"
 
 
 class PassageAutomaton:
@@ -47,14 +63,18 @@ class PassageAutomaton:
             state = 0
             for word in item:
                 state = self._extend(state, word)
-        self.full: list[set[int]] = [set() for _ in self.length]  # items with the window that ends here
-        self.short: list[list[tuple[int, int]]] = [[] for _ in self.length]  # whole items that end here
+        self.full: dict[int, set[int]] = defaultdict(set)  # items with the window that ends here
+        self.short: dict[int, list[tuple[int, int]]] = defaultdict(list)  # whole items that end here
         for number, item in enumerate(items):
             for state, length in self.walk(item):
                 if length >= window:
                     self.full[self._holding(state, window)].add(number)
             if 0 < len(item) < window:
                 self.short[self._holding(state, len(item))].append((len(item), number))
+        # The next state on the way to the root where a whole item ends.
+        self.ending = [0] * len(self.length)
+        for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
+            self.ending[state] = state if state in self.short else self.ending[self.link[state]]
 
     def _extend(self, last: int, word: int) -> int:
         known = self.next[last].get(word)
@@ -109,12 +129,13 @@ class PassageAutomaton:
             if length >= self.window:
                 found.append((place - self.window, place))
                 items |= self.full[self._holding(state, self.window)]
-            while state > 0:
+            state = self.ending[state]
+            while state:
                 for size, item in self.short[state]:
                     if size <= length:
                         found.append((place - size, place))
                         items.add(item)
-                state = self.link[state]
+                state = self.ending[self.link[state]]
         return found, items
 
 
@@ -156,77 +177,145 @@ def ngram_hashes_at(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return ngram_hashes(both, 2)[::2]
 
 
-def _automaton_source(benchmark: DataFrame):
-    """The items on the driver, after a check of their size."""
+def _turns(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of set flags begin and end."""
+    turns = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
+    return np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+
+
+def _item_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[list[str | None], list[str | None]]]:
+    """Ids and texts of the items, in parts of about ``part_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"benchmark items hold {size} bytes; split them into sets of at most {MAX_ITEM_BYTES}")
-    rows = items.collect()
-    return [r.id for r in rows], [r.text for r in rows]
+    parts = -(-size // part_bytes) or 1
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
+        yield [r.id for r in rows], [r.text for r in rows]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW) -> DataFrame:
-    """For each row of ``docs`` its ``doc_id``, ``n_words``, ``n_hit`` and ``items`` (ids found)."""
-    ids, texts = _automaton_source(benchmark)
+def _search(ids: list[str | None], texts: list[str | None], window: int):
+    """A function of a text that finds the passages of these items, as ranges of words."""
 
     def prepare():
         automaton = PassageAutomaton(ids, texts, window)
 
-        def scan(column):
+        def scan(column: pa.Array) -> pa.Array:
             words, hit, items = scan_slab(automaton, column)
-            sums = np.concatenate([[0], np.cumsum(hit)])
-            ends = np.cumsum(words.counts)
-            return [words.counts, sums[ends] - sums[ends - words.counts], pa.array(items, pa.list_(pa.string()))]
+            ranges, rows = [[] for _ in words.counts], words.rows()
+            first = np.cumsum(words.counts) - words.counts
+            for row in np.unique(rows[hit]).tolist():
+                start, end = _turns(hit[first[row] : first[row] + words.counts[row]])
+                ranges[row] = [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            columns = [pa.array(words.counts, pa.int64()), pa.array(ranges, kind), pa.array(items, pa.list_(pa.string()))]
+            return pa.StructArray.from_arrays(columns, names=["n_words", "ranges", "items"])
 
         return scan
 
-    fields = [StructField("n_words", LongType()), StructField("n_hit", LongType())]
-    return map_texts(docs.select("doc_id", "text"), "text", [*fields, StructField("items", ArrayType(StringType()))], prepare)
+    return text_function(_FOUND, prepare)
+
+
+def _hits_of_parts(docs: DataFrame, parts, window: int) -> DataFrame:
+    """``text_hash``, ``ranges`` and ``items`` of all texts with passages of any part."""
+    found = None
+    for ids, texts in parts:
+        rows = docs.select(F.xxhash64("text").alias("text_hash"), _search(ids, texts, window)("text").alias("found"))
+        rows = rows.where(F.size("found.ranges") > 0).groupBy("text_hash").agg(F.min("found").alias("found"))
+        found = durable(rows) if found is None else found.union(durable(rows))
+    joined = found.groupBy("text_hash").agg(
+        F.flatten(F.collect_list("found.ranges")).alias("ranges"), F.flatten(F.collect_list("found.items")).alias("items")
+    )
+    return joined.select(F.col("text_hash").alias("hit_hash"), "ranges", F.array_sort(F.array_distinct("items")).alias("items"))
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
+    """For each row of ``docs`` its ``doc_id``, ``n_words``, ``n_hit`` and ``items`` (ids found)."""
+    parts = _item_parts(benchmark, part_bytes)
+    first, second = next(parts), next(parts, None)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _search(*first, window)("text").alias("found"))
+    rows = rows.select("doc_id", "text_hash", "found.*")
+    if second:
+        others = _hits_of_parts(docs, (part for some in ([first, second], parts) for part in some), window)
+        rows = rows.drop("ranges", "items").join(others, F.col("text_hash") == F.col("hit_hash"), "left")
+    # Ranges of several parts can overlap.
+    covered = """aggregate(array_sort(ranges), struct(0L as at, 0L as hit), (a, r) -> struct(
+        greatest(a.at, r.end) as at, a.hit + greatest(0L, r.end - greatest(a.at, r.start)) as hit), a -> a.hit)"""
+    return rows.select(
+        "doc_id",
+        "n_words",
+        F.coalesce(F.expr(covered), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    )
 
 
-def cut_passages(texts: pa.Array, automaton: PassageAutomaton, max_coverage: float) -> list[str | None]:
-    """Texts without their hit stretches; None for one with a larger share of hits than ``max_coverage``."""
-    words, hit, _ = scan_slab(automaton, texts)
-    out, ends = texts.to_pylist(), np.cumsum(words.counts)
+def cut_passages(texts: pa.Array, words: Words, hit: np.ndarray, max_coverage: float) -> pa.Array:
+    """Texts without their hit stretches, or null where nothing changes; ``left_out`` if hits cover more than ``max_coverage``."""
+    out, left_out, ends = [None] * len(texts), np.zeros(len(texts), bool), np.cumsum(words.counts)
     for row in np.unique(words.rows()[hit]).tolist():
         own = slice(ends[row] - words.counts[row], ends[row])
         if hit[own].mean() > max_coverage:
-            out[row] = None
+            left_out[row] = True
             continue
-        base, flags = words.offsets[row], hit[own].astype(np.int8)
-        turns = np.diff(np.concatenate([[0], flags, [0]]))
+        base = words.offsets[row]
         raw = words.data[base : words.offsets[row + 1]].tobytes()
         kept, at = [], 0
-        for a, b in zip(np.flatnonzero(turns == 1), np.flatnonzero(turns == -1), strict=True):
+        for a, b in zip(*_turns(hit[own]), strict=True):
             kept.append(raw[at : words.start[own][a] - base])
             at = words.end[own][b - 1] - base
         out[row] = b"".join([*kept, raw[at:]]).decode()
-    return out
+    return pa.StructArray.from_arrays([pa.array(left_out), pa.array(out, pa.string())], names=["left_out", "text"])
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, max_coverage: float = 0.5) -> DataFrame:
+def remove_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window: int = WINDOW,
+    max_coverage: float = 0.5,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``.
 
     A document with a larger share of hit words than ``max_coverage`` is left
     out; all others stay, with every column, and ``n_chars`` follows the text
     where it changed.
     """
-    ids, texts = _automaton_source(benchmark)
+    parts = _item_parts(benchmark, part_bytes)
+    first, second = next(parts), next(parts, None)
 
-    def prepare():
-        automaton = PassageAutomaton(ids, texts, window)
+    def prepare_search():
+        automaton = PassageAutomaton(*first, window)
+
+        def cut(texts: pa.Array) -> pa.Array:
+            words, hit, _ = scan_slab(automaton, texts)
+            return cut_passages(texts, words, hit, max_coverage)
+
+        return cut
 
-        def cut(column):
-            column = column.fill_null("")
-            made = cut_passages(column, automaton, max_coverage)
-            return [pa.array(made, pa.string())]
+    def prepare_ranges():
+        def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+            words = split_words(texts, ALPHANUMERIC)
+            hit, first = np.zeros(len(words.hashes), bool), np.cumsum(words.counts) - words.counts
+            for row, own in enumerate(ranges.to_pylist()):
+                for part in own or ():
+                    hit[first[row] + part["start"] : first[row] + part["end"]] = True
+            return cut_passages(texts, words, hit, max_coverage)
 
         return cut
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("full_text"))
-    made = map_texts(rows, "full_text", [StructField("cut_text", StringType())], prepare)
-    return with_text(made.where("cut_text is not null"), "cut_text")
+    kind = "struct<left_out:boolean,text:string>"
+    if second is None:
+        rows = docs.select(F.struct("*").alias("row"), text_function(kind, prepare_search)("text").alias("cut"))
+        clean = None
+    else:
+        hits = _hits_of_parts(docs, (part for some in ([first, second], parts) for part in some), window)
+        hits = durable(hits.drop("items"))
+        marked = mark_likely(docs, F.xxhash64("text"), hits, "hit_hash")
+        rows = marked.where("likely").join(hits, F.xxhash64("row.text") == F.col("hit_hash"), "left")
+        rows = rows.select("row", text_function(kind, prepare_ranges)(F.col("row.text"), "ranges").alias("cut"))
+        clean = marked.where("not likely").select("row.*")
+    made = with_text(rows.where("not cut.left_out").select("row", F.col("cut.text").alias("cut_text")), "cut_text")
+    return made if clean is None else clean.union(made)
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from entityforge.llm.texts import folded_bytes, read_corpus, slabs, split_words, task_row_base
+from entityforge.llm.texts import folded_bytes, read_corpus, slabs, split_words, task_row_base, text_bytes
 
 CAPACITY = 4096
 OPEN_SEQUENCES = 1024
@@ -89,6 +89,8 @@ class WordIds:
         tokens = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closing = np.zeros(max(tokens.values()) + 1, bool)
         self.closing[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        specials = self.tokenizer.get_added_tokens_decoder().values()
+        self.specials = [token.content.lower().encode() for token in specials]
         self._forget()
 
     def _forget(self) -> None:
@@ -126,8 +128,35 @@ class WordIds:
                 self.used += len(ids)
         return start, length
 
+    def _with_specials(self, texts: pa.Array) -> list[int]:
+        """The texts that hold a special string in any letter case; only its exact case is special."""
+        data, offsets = text_bytes(texts)
+        data, found = data.tobytes().lower(), set()
+        for special in self.specials:
+            at = data.find(special)
+            while at >= 0:
+                row = int(np.searchsorted(offsets, at, side="right")) - 1
+                found.add(row)
+                at = data.find(special, int(offsets[row + 1]))
+        return sorted(found)
+
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
+        apart = self._with_specials(texts)
+        if not apart:
+            return self._of_plain_texts(texts)
+        rows = texts.to_pylist()
+        whole = [np.array(self.tokenizer.encode(rows[row] or "", add_special_tokens=False).ids, np.uint32) for row in apart]
+        for row in apart:
+            rows[row] = ""
+        ids, counts = self._of_plain_texts(pa.array(rows, texts.type))
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for row, own in zip(apart, whole, strict=True):
+            parts[row], counts[row] = own, len(own)
+        return np.concatenate(parts), counts
+
+    def _of_plain_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without special strings, word by word."""
         if self.used > POOL_IDS // 2:
             self._forget()
         # A letter and the stop after it never share a token. Apart, there are fewer different words.

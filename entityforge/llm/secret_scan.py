@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entityforge.llm.texts import durable, read_corpus, with_text
+from entityforge.llm.texts import durable, mark_likely, read_corpus, with_text
 
 COMMON_OWNERS = 2
 PLACEHOLDER = "[secret]"
@@ -119,7 +119,9 @@ def redact_live(docs: DataFrame) -> DataFrame:
     live = F.filter("spans", lambda s: s.live)
     found = find_secrets(docs).select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), live.alias("cuts"))
     found = found.where(F.size("cuts") > 0).dropDuplicates(["in_doc", "in_text"])
-    rows = docs.select(F.struct("*").alias("row"))
+    # Few documents have such credentials. The others pass without a shuffle.
+    found = durable(found)
+    rows = mark_likely(docs, F.xxhash64("text"), found, "in_text")
     same = F.col("row.doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("row.text") == F.col("in_text"))
     cut = F.expr(
         f"""aggregate(cuts, named_struct('at', 0L, 'out', ''),
@@ -129,8 +131,8 @@ def redact_live(docs: DataFrame) -> DataFrame:
                 named_struct('at', greatest(a.at, s.end), 'out', a.out)),
             a -> concat(a.out, substring(row.text, int(a.at) + 1)))"""
     )
-    joined = rows.join(found, same, "left").withColumn("cut", F.when(F.col("cuts").isNotNull(), cut))
-    return with_text(joined, "cut")
+    joined = rows.where("likely").join(found, same, "left").withColumn("cut", F.when(F.col("cuts").isNotNull(), cut))
+    return rows.where("not likely").select("row.*").union(with_text(joined, "cut"))
 
 
 def secret_report(spark, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -167,6 +167,22 @@ def map_texts(
     return frame.mapInArrow(run, schema)
 
 
+def text_function(kind: str, prepare: Callable[[], Callable[..., pa.Array]]) -> Callable[..., Column]:
+    """A function of a column of texts, and of further columns if it takes them; only its result comes back.
+
+    ``prepare`` runs once per task and returns the function for a slab of texts.
+    """
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        compute = prepare()
+        for columns in batches:
+            columns = list(columns) if isinstance(columns, tuple) else [columns]
+            batch = pa.RecordBatch.from_arrays(columns, names=[str(k) for k in range(len(columns))])
+            yield pa.concat_arrays([compute(*part.columns) for part in slabs(batch, "0")] or [compute(*columns)])
+
+    return F.arrow_udf(run, kind)
+
+
 def with_text(rows: DataFrame, text: str) -> DataFrame:
     """Unpack the documents in ``row``, with ``text`` in place of a text that changed."""
     changed = F.col(text) != F.col("row.text")
@@ -197,18 +213,24 @@ def durable(frame: DataFrame) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
-def likely_in(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Rows of ``frame`` whose ``key`` is in ``wanted``, and a few others, found without a shuffle of ``frame``.
+def mark_likely(frame: DataFrame, value: Column, wanted: DataFrame, key: str) -> DataFrame:
+    """Each row of ``frame`` as ``row``, with ``likely``: whether ``value`` may be one of the keys in ``wanted``.
 
-    The keys' hashes are bits of a bitmap of bounded size, which is broadcast. The
-    more keys there are, the more other rows stay; none that is wanted is lost.
+    The keys' hashes are bits of a bitmap of bounded size, which is broadcast, so ``frame`` isn't
+    shuffled. The more keys there are, the more other rows are marked; none that is wanted is missed.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    marks = wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-    marks = marks.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    rows = frame.select(F.struct("*").alias("row"), F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    split = lambda column: (F.bitmap_bucket_number(column).alias("part"), F.bitmap_bit_position(column).alias("bit"))
+    marks = wanted.select(*split(place(F.col(key)))).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
     byte = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
-    return rows.join(F.broadcast(marks), "part").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("row.*")
+    held = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    rows = frame.select(F.struct("*").alias("row"), *split(place(value)))
+    return rows.join(F.broadcast(marks), "part", "left").select("row", held.alias("likely"))
+
+
+def likely_in(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows of ``frame`` whose ``key`` is in ``wanted``, and a few others, found without a shuffle of ``frame``."""
+    return mark_likely(frame, F.col(key), wanted, key).where("likely").select("row.*")
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -29,6 +29,7 @@ from entityforge.llm.texts import (
     slabs,
     split_words,
     stem_hashes,
+    text_function,
 )
 
 BUCKET_BITS = 20
@@ -87,29 +88,44 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(places, np.int64), np.frombuffer(values, np.float64)
 
 
-def score(rows: DataFrame, text: str, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``rows`` with ``toxicity``, from 0 to 1, in place of the column ``text``."""
+def _scorer(model: tuple[np.ndarray, np.ndarray]):
+    """The function that prepares a task to score texts."""
 
     def prepare():
         weights = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
         weights[model[0]] = model[1]
 
-        def scores(texts):
+        def scores(texts: pa.Array) -> np.ndarray:
             buckets, owners, count = features(texts)
             weighty = weights[buckets] != 0
             both = np.unique((owners[weighty] << BUCKET_BITS) | buckets[weighty])
             known = weights[both & ((1 << BUCKET_BITS) - 1)]
-            return [sigmoid(np.bincount(both >> BUCKET_BITS, known, count) + weights[-1])]
+            return sigmoid(np.bincount(both >> BUCKET_BITS, known, count) + weights[-1])
 
         return scores
 
+    return prepare
+
+
+def score(rows: DataFrame, text: str, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``rows`` with ``toxicity``, from 0 to 1, in place of the column ``text``."""
+
+    def prepare():
+        scores = _scorer(model)()
+        return lambda texts: [scores(texts)]
+
     return map_texts(rows, text, [StructField("toxicity", DoubleType())], prepare)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score ``THRESHOLD`` or more."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("scored_text"))
-    return score(rows, "scored_text", learn(docs, labels)).where(F.col("toxicity") < THRESHOLD).select("row.*")
+    model = learn(docs, labels)
+
+    def prepare():
+        scores = _scorer(model)()
+        return lambda texts: pa.array(scores(texts) < THRESHOLD)
+
+    return docs.where(text_function("boolean", prepare)("text"))
 
 
 def toxicity_report(spark, folder: str) -> DataFrame:

@@ -35,10 +35,17 @@ def test_same_hits_as_window_search(spark, documents):
     long = " ".join(t or "" for _, t in items) + text(3000)
     docs = [(i, text(rng.randint(0, 60))) for i in range(150)] + [(7, None), (8, ""), (9, long), (9, long)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = decontamination.find_passages(documents(docs), benchmark, window=4).collect()
-    assert len(got) == len(docs)
-    for row, (doc_id, body) in zip(got, docs, strict=True):
-        assert (row.doc_id, row.n_words, row.n_hit, row["items"]) == (doc_id, *by_windows(body, items, 4))
+    expected = sorted((doc_id, *by_windows(body, items, 4)) for doc_id, body in docs)
+    for part_bytes in (decontamination.PART_BYTES, 60):  # all items at once, and in several parts
+        got = decontamination.find_passages(documents(docs), benchmark, window=4, part_bytes=part_bytes).collect()
+        assert sorted((row.doc_id, row.n_words, row.n_hit, row["items"]) for row in got) == expected
+
+
+def test_a_repeated_word_takes_time_in_proportion():
+    """A long run of one word, which is also a short item, ends that item at every place."""
+    automaton = decontamination.PassageAutomaton(["a", "b"], ["w", " ".join(["w"] * 4000)], 10)
+    found, items = automaton.search([0] * 4000)
+    assert len(found) == 4000 + 3991 and items == {0, 1}
 
 
 def test_passages_are_cut_and_covered_documents_dropped(spark, documents):
@@ -48,11 +55,13 @@ def test_passages_are_cut_and_covered_documents_dropped(spark, documents):
     mixed = f"Before it: {passage.upper()}; after it there are still many other words, é."
     frame = documents([(1, clean), (2, mixed), (3, passage), (4, None)])
     frame = frame.selectExpr("*", "'x' as cut_text", "'y' as row")
-    got = {r.doc_id: r for r in decontamination.remove_passages(frame, benchmark, window=5).collect()}
-    assert set(got) == {1, 2, 4}
-    assert (got[1].text, got[4].text) == (clean, None)
-    assert got[2].text == "Before it: ; after it there are still many other words, é."
-    assert got[2].n_chars == len(got[2].text) and got[2].cut_text == "x"
+    for part_bytes in (decontamination.PART_BYTES, 12):
+        made = decontamination.remove_passages(frame, benchmark, window=5, part_bytes=part_bytes)
+        got = {r.doc_id: r for r in made.collect()}
+        assert set(got) == {1, 2, 4}
+        assert (got[1].text, got[4].text) == (clean, None)
+        assert got[2].text == "Before it: ; after it there are still many other words, é."
+        assert got[2].n_chars == len(got[2].text) and got[2].cut_text == "x"
 
 
 def test_no_items_and_no_documents(spark, documents):

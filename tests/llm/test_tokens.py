@@ -21,7 +21,7 @@ pytestmark = pytest.mark.skipif(not FOLDER.is_dir(), reason="TOKENIZER_DIR names
 def odd_texts():
     rng = random.Random(2)
     parts = [" ", "  ", "\n", "\t", " ", "　", "'", "'s", "'re", "'ve", "'ll", "'r", "'l", "'S", "é", "é"]
-    parts += ["ab", "R", "v", "l", "12", "½", "!", "—", "😀", "漢字", "<|endoftext|>", "\0", "\x1c", "ß", "Σ", "…", "İx", "ab.c,"]
+    parts += ["ab", "R", "v", "l", "12", "½", "!", "—", "😀", "漢字", "<|endoftext|>", "<|EndOfText|>", "<|STARTOFTEXT|>", "\0", "\x1c", "ß", "Σ", "…", "İx", "ab.c,"]
     made = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(1500)]
     return [None, "", " ", *parts, *made, " ".join(made), "x" * 9000, "word " * 9000]
 
