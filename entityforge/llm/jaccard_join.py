@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from entityforge.llm.components import components
 from entityforge.llm.set_trie import SetTrie
-from entityforge.llm.texts import durable, likely_in, map_texts, mixed, ngram_hashes, read_corpus, slabs, split_words
+from entityforge.llm.texts import durable, likely_in, map_texts, mixed, ngram_hashes, read_corpus, release_memory, slabs, split_words
 
 WIDTH = 5
 PERCENT = 75
@@ -139,6 +139,8 @@ def _replies(table: pa.Table) -> pa.Table:
                 }
             )
         )
+        del keys, marks, owner, place, which, seen, several, elsewhere
+    release_memory()
     return pa.concat_tables(out)
 
 
@@ -151,6 +153,7 @@ def _occurring_elsewhere(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for part in slabs(batch, "text", BATCH_TEXT_BYTES):
                 yield _requests(part, width, blocks)
+        release_memory()
 
     return docs.mapInArrow(ask, _REQUESTS).groupBy("block").applyInArrow(_replies, _REPLIES)
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entityforge.llm.texts import release_memory
+
 #: Labelled rows that a classifier learns from at most, taken in the order of a hash of their ids.
 MAX_TRAINING_ROWS = 8192
 FOLDS = 5
@@ -48,6 +50,8 @@ def train(
             [pa.array(range(len(model)), pa.int32()), pa.array([m.tobytes() for m in model], pa.binary())],
             names=["place", "content"],
         )
+        del batches, table, texts, order
+        release_memory()
 
     made = rows.repartition(1).mapInArrow(run, "place int, content binary").collect()
     if not made:  # Spark leaves out a step that has no rows

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from entityforge.llm.texts import folded_bytes, read_corpus, slabs, split_words, task_row_base, text_bytes
+from entityforge.llm.texts import folded_bytes, read_corpus, release_memory, slabs, split_words, task_row_base, text_bytes
 
 CAPACITY = 4096
 OPEN_SEQUENCES = 1024
@@ -177,11 +176,6 @@ class WordIds:
         return ids, np.diff(np.append(0, ends)[np.append(0, np.cumsum(words.counts))])
 
 
-@cache
-def _word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
-
-
 def _pack_batch(batch: pa.RecordBatch, ids: WordIds, sequences: OpenSequences) -> pa.RecordBatch:
     owner, piece, length, crc = [], [], [], []
     row = 0
@@ -219,10 +213,13 @@ def pack(docs: DataFrame, tokenizer: str | Path, capacity: int = CAPACITY) -> Da
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def run(batches):
-        sequences = OpenSequences(capacity, first=task_row_base())
+        sequences, ids = OpenSequences(capacity, first=task_row_base()), None
         for batch in batches:
             if batch.num_rows:
-                yield _pack_batch(batch, _word_ids(definition), sequences)
+                ids = ids or WordIds(definition)
+                yield _pack_batch(batch, ids, sequences)
+        del ids
+        release_memory()
 
     schema = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -7,6 +7,7 @@ that is longer. Hashes are 64 bits wide and equal in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -142,6 +143,14 @@ def slabs(batch: pa.RecordBatch, text: str, limit: int = SLAB_BYTES) -> Iterator
         first = last
 
 
+def release_memory() -> None:
+    """Give back memory that a finished task has freed; its Python process stays and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def map_texts(
     frame: DataFrame,
     text: str,
@@ -163,6 +172,8 @@ def map_texts(
                 made = [a if isinstance(a, pa.Array) else pa.array(a) for a in compute(part.column(text))]
                 old = [part.column(f.name) for f in kept]
                 yield pa.RecordBatch.from_arrays(old + made, names=[f.name for f in schema.fields])
+        del compute
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -179,6 +190,8 @@ def text_function(kind: str, prepare: Callable[[], Callable[..., pa.Array]]) ->
             columns = list(columns) if isinstance(columns, tuple) else [columns]
             batch = pa.RecordBatch.from_arrays(columns, names=[str(k) for k in range(len(columns))])
             yield pa.concat_arrays([compute(*part.columns) for part in slabs(batch, "0")] or [compute(*columns)])
+        del compute
+        release_memory()
 
     return F.arrow_udf(run, kind)
 
