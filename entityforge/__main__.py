@@ -7,8 +7,7 @@ Tables are read as ``<tables>/<name>.parquet``, or as ``<tables>/<name>.avro``
 where the definitions folder has a schema file ``<name>.avsc``. ``--functions``
 names an importable module whose function ``register(registry)`` adds the
 functions that definitions may use beside the built-in ones. Each entity is written as
-``<out>/<name>_results``; ``<out>`` must not exist yet, so a rerun never
-mixes with an earlier or interrupted run. The session comes from the
+``<out>/<name>_results``; a rerun replaces these folders whole, once all are complete. The session comes from the
 environment (for instance ``spark-submit`` settings), so the same command
 runs locally and on a cluster.
 """
@@ -33,7 +32,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> list[tuple[str, str, int]]:
     parser = argparse.ArgumentParser(prog="entityforge", description=__doc__.split("\n\n")[0])
     parser.add_argument("--tables", required=True, help="folder of the source tables")
     parser.add_argument("--definitions", required=True, help="folder of *.toml entity definitions")
-    parser.add_argument("--out", required=True, help="new folder to write the entities into")
+    parser.add_argument("--out", required=True, help="folder that the entities are published in")
     parser.add_argument("--format", default="avro", choices=["avro", "parquet"], help="output file format")
     parser.add_argument("--functions", help="module whose register(registry) adds functions")
     args = parser.parse_args(argv)

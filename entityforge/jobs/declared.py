@@ -11,7 +11,7 @@ from entityforge.functions.registry import FunctionRegistry
 from entityforge.plans.build import BuildResult, EntityBuilder
 from entityforge.plans.definition import EntityDef, load_definitions
 from entityforge.sources.avro import read_avro
-from entityforge.sources.tables import new_run_folder
+from entityforge.sources.tables import entity_folder
 
 DEFINITIONS = Path(__file__).resolve().parent.parent / "definitions"
 
@@ -40,12 +40,12 @@ def write_declared(
     spark: SparkSession,
     tables_folder: str,
     definitions: str | Path,
-    run_folder: str,
+    out_folder: str,
     sink_format: str = "avro",
     registry: FunctionRegistry | None = None,
 ) -> list[BuildResult]:
     """Build and write all entities declared in ``definitions`` over the
-    tables of ``tables_folder``, into ``run_folder``. Tables that no entity
+    tables of ``tables_folder``, into ``out_folder``, where they replace those of an earlier run. Tables that no entity
     defines are read by :func:`source_table`.
     ``registry`` holds the functions that definitions may name; without it
     these are the built-in ones."""
@@ -53,15 +53,15 @@ def write_declared(
     names = {e.name for e in entities}
     stored = sorted({t for e in entities for t in e.tables() if t not in names})
     tables = {t: source_table(spark, tables_folder, definitions, t) for t in stored}
-    return EntityBuilder(spark, tables, registry, sink_format).write(entities, run_folder)
+    return EntityBuilder(spark, tables, registry, sink_format).write(entities, out_folder)
 
 
 def build_declared(
-    spark: SparkSession, tables_folder: str, definitions: str | Path, run_folder: str
+    spark: SparkSession, tables_folder: str, definitions: str | Path, out_folder: str
 ) -> DataFrame:
     """:func:`write_declared`, reported as one row per written entity:
     ``entity``, ``folder`` (its folder name) and ``rows``."""
-    results = write_declared(spark, tables_folder, definitions, run_folder)
+    results = write_declared(spark, tables_folder, definitions, out_folder)
     return spark.createDataFrame(
         [(r.entity, os.path.basename(r.folder), r.rows) for r in results],
         "entity string, folder string, rows bigint",
@@ -70,4 +70,4 @@ def build_declared(
 
 def build_declared_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Build the entities declared in the package's definition folder."""
-    return build_declared(spark, folder, DEFINITIONS, new_run_folder(spark, "build_declared_entities"))
+    return build_declared(spark, folder, DEFINITIONS, entity_folder(spark, "build_declared_entities"))

@@ -23,7 +23,7 @@ from entityforge.functions import FunctionRegistry, default_registry, surrogate_
 from entityforge.operators.surrogates import surrogate_collisions
 from entityforge.plans.build import EntityBuilder, project_rows
 from entityforge.plans.definition import Attribute, EntityDef, Field, Source
-from entityforge.sources.tables import new_run_folder
+from entityforge.sources.tables import entity_folder
 
 RESULTS = "district_results"
 
@@ -109,7 +109,7 @@ def _build(spark: SparkSession, folder: str, entity: EntityDef) -> DataFrame:
 
 def _write(spark: SparkSession, folder: str, job: str, entities: list[EntityDef], result: str) -> DataFrame:
     builder = EntityBuilder(spark, {RESULTS: read_results(spark, folder)})
-    written = {r.entity: r for r in builder.write(entities, new_run_folder(spark, job))}
+    written = {r.entity: r for r in builder.write(entities, entity_folder(spark, job))}
     return builder.read_output(next(e for e in entities if e.name == result), written[result].folder)
 
 
@@ -124,8 +124,8 @@ def build_district_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_candidate_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate dimension: one row per election, district and candidate."""
-    return _build(spark, folder, CANDIDATE_DIMENSION)
+    """Candidate dimension, one row per election, district and candidate, written as ``candidate_dimension_results``."""
+    return _write(spark, folder, "build_candidate_dimension", [CANDIDATE_DIMENSION], "candidate_dimension")
 
 
 def build_residence_dimension(spark: SparkSession, folder: str) -> DataFrame:

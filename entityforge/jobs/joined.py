@@ -13,7 +13,7 @@ from entityforge.jobs.records import RECORD_FIELDS, example_entity
 from entityforge.plans.build import EntityBuilder
 from entityforge.plans.definition import Attribute, EntityDef, Field, Source
 from entityforge.sources import avro
-from entityforge.sources.tables import new_run_folder
+from entityforge.sources.tables import entity_folder
 
 # The entity is itself called nation, so its source goes by the name of its file.
 NATIONS, CUSTOMERS = "nation.parquet", "customer"
@@ -39,7 +39,7 @@ def build_nation_dimension(spark: SparkSession, folder: str) -> DataFrame:
         CUSTOMERS: spark.read.parquet(os.path.join(folder, f"{CUSTOMERS}.parquet")),
     }
     builder = EntityBuilder(spark, tables)
-    (built,) = builder.write([NATION_DIMENSION], new_run_folder(spark, "build_nation_dimension"))
+    (built,) = builder.write([NATION_DIMENSION], entity_folder(spark, "build_nation_dimension"))
     return builder.read_output(NATION_DIMENSION, built.folder)
 
 
@@ -53,7 +53,7 @@ def build_example_from_avro(spark: SparkSession, exports: str) -> DataFrame:
     schema = avro.record_schema("record", [(f.name, f.type, f.required, f.default) for f in RECORD_FIELDS])
     tables = {name: avro.read_avro(spark, os.path.join(exports, name), schema) for name in ("first", "second")}
     builder, entity = EntityBuilder(spark, tables), example_entity("first", "second")
-    (built,) = builder.write([entity], new_run_folder(spark, "build_example_from_avro"))
+    (built,) = builder.write([entity], entity_folder(spark, "build_example_from_avro"))
     return builder.read_output(entity, built.folder)
 
 
@@ -77,7 +77,7 @@ def activity_functions() -> FunctionRegistry:
 def build_with_user_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Build ``activity``, whose definition file names two functions of the
     user's own, and write it as ``activity_results``."""
-    run = new_run_folder(spark, "build_with_user_functions")
+    run = entity_folder(spark, "build_with_user_functions")
     (built,) = write_declared(spark, folder, DEFINITIONS / "with_functions", run, registry=activity_functions())
     return avro.read_avro(spark, built.folder)
 

@@ -20,7 +20,7 @@ from entityforge.operators import keyed
 from entityforge.plans.build import EntityBuilder
 from entityforge.plans.definition import Attribute, EntityDef, Field, Source
 from entityforge.sources import avro
-from entityforge.sources.tables import new_run_folder
+from entityforge.sources.tables import entity_folder, new_run_folder
 
 FIRST, SECOND, THIRD = "first_records", "second_records", "third_records"
 
@@ -124,8 +124,7 @@ def _write_and_read(
     spark: SparkSession, job: str, tables: dict[str, DataFrame], entities: list[EntityDef], result: str
 ) -> DataFrame:
     builder = EntityBuilder(spark, tables)
-    run = new_run_folder(spark, job)
-    written = {r.entity: r for r in builder.write(entities, run)}
+    written = {r.entity: r for r in builder.write(entities, entity_folder(spark, job))}
     target = next(e for e in entities if e.name == result)
     return builder.read_output(target, written[result].folder)
 
@@ -148,7 +147,7 @@ def build_entity_set(spark: SparkSession, folder: str) -> DataFrame:
     per written entity: ``entity``, ``folder`` (its folder name) and ``rows``."""
     tables = record_tables(spark, folder, FIRST, SECOND)
     builder = EntityBuilder(spark, tables)
-    results = builder.write([OTHER, example_entity()], new_run_folder(spark, "build_entity_set"))
+    results = builder.write([OTHER, example_entity()], entity_folder(spark, "build_entity_set"))
     return spark.createDataFrame(
         [(r.entity, os.path.basename(r.folder), r.rows) for r in results],
         "entity string, folder string, rows bigint",

@@ -21,8 +21,9 @@ from entityforge.jobs.elections import (
 from entityforge.operators.conform import conform
 from entityforge.plans.build import EntityBuilder, project_rows
 from entityforge.plans.definition import Field
+from entityforge.plans.publish import Publication
 from entityforge.sources import avro
-from entityforge.sources.tables import new_run_folder
+from entityforge.sources.tables import entity_folder, new_run_folder
 from entityforge.sources.typed_lines import convert_files
 
 RESULTS_SCHEMA = DEFINITIONS / "results.avsc"
@@ -41,12 +42,11 @@ def build_results_star(spark: SparkSession, folder: str) -> DataFrame:
     (``result_facts``) that refers to them; return the facts, one per feed row.
 
     Surrogate ids depend on the values alone, so facts get theirs without a join.
-    The dimensions come first, as they fail when two members share an id.
+    The dimensions come first, as they fail when two members share an id; all four tables are
+    published together.
     """
     results = read_results(spark, folder)
-    run = new_run_folder(spark, "build_results_star")
     dimensions = [province_entity(), DISTRICT_DIMENSION, CANDIDATE_DIMENSION]
-    EntityBuilder(spark, {RESULTS: results}).write(dimensions, run)
     facts = project_rows(
         results,
         [
@@ -58,8 +58,10 @@ def build_results_star(spark: SparkSession, folder: str) -> DataFrame:
         ],
         table=RESULTS,
     )
-    avro.write_avro(facts, f"{run}/result_facts")
-    return avro.read_avro(spark, f"{run}/result_facts")
+    with Publication(spark, entity_folder(spark, "build_results_star")) as star:
+        EntityBuilder(spark, {RESULTS: results}).stage(dimensions, star)
+        avro.write_avro(facts, star.path("result_facts"))
+    return avro.read_avro(spark, star.final("result_facts"))
 
 
 def final_district_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,21 +14,24 @@ All of it is one lazy plan, so Catalyst prunes each scan to the columns the
 attributes use and pushes filters down.
 
 Building a set of entities checks every definition first (names, cycles,
-functions, columns, modes, schemas), before any data is read. Entities are
+functions, columns, modes, schemas), before any data is read. All entities are
+also planned once without running anything, which finds functions that do not
+take the columns' types. Entities are
 then written in dependency order into a staging folder of the run; an
 entity that reads another reads the staged files of this run, which cuts the
 lineage (a lost executor recomputes from those files, not from the raw
-sources) and computes every entity once. Only when every entity has been
-written are the folders published under their final names, so a fault at
-any level leaves nothing behind.
+sources) and computes every entity once. An output column that must be unique is
+checked there too, so only its values are shuffled. Only when every entity has been
+written are the folders published under their final names (see
+:mod:`entityforge.plans.publish`), so a fault at any level changes nothing.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +41,12 @@ from entityforge.operators.conform import check_schema, conform
 from entityforge.operators.keyed import KeyedSource, strict_join
 from entityforge.operators.reduce import Reduced, grain_kinds, reduce_table
 from entityforge.plans.definition import EntityDef
+from entityforge.plans.publish import Publication
 from entityforge.sources import avro
 
 TableLookup = Mapping[str, DataFrame]
 
+
 @dataclass(frozen=True)
 class BuildResult:
     """One written entity: its name, folder and number of rows."""
@@ -158,9 +163,10 @@ class EntityBuilder:
             return built[name]
         return self.tables[name]
 
-    def plan(self, e: EntityDef, built: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    def plan(self, e: EntityDef, built: Mapping[str, DataFrame] | None = None, check_unique: bool = True) -> DataFrame:
         """The lazy plan of one entity. ``built`` maps names of entities of
-        the same run to their DataFrames; they shadow stored tables."""
+        the same run to their DataFrames; they shadow stored tables. Without
+        ``check_unique``, the caller checks ``unique_output`` on the rows once they are stored."""
         built = built or {}
         modes = e.table_modes()
         reduced: list[Reduced] = [
@@ -196,7 +202,7 @@ class EntityBuilder:
         projected = row.select(*cols)
         if e.schema is not None:
             projected = conform(projected, e.schema, e.name)
-        if e.unique_output is not None:
+        if e.unique_output is not None and check_unique:
             projected = self._unique(projected, e.unique_output, e.name)
         return projected
 
@@ -250,59 +256,54 @@ class EntityBuilder:
             return frame.select(*[F.col(f.name).cast(f.type).alias(f.name) for f in e.schema])
         return frame.select(*output_columns(e))
 
-    def write(self, entities: Sequence[EntityDef], run_folder: str) -> list[BuildResult]:
-        """Build and write every entity as ``<run_folder>/<name>_results``.
+    def _check_types(self, ordered: Sequence[EntityDef]) -> None:
+        """Plan every entity, without running anything, to find functions that do not take their columns' types."""
+        planned: dict[str, DataFrame] = {}
+        for e in ordered:
+            try:
+                planned[e.name] = self.plan(e, planned)
+            except AnalysisException as error:
+                raise DefinitionError(f"entity {e.name}: {error}") from error
 
-        All definitions are checked before anything is read. Entities are
-        written to ``<run_folder>/_staging`` in dependency order, readers
-        reading the staged files, and moved to their final folders only
-        when all are written; on failure the staging folder, which this call
-        made, is removed and the error propagates.
+    @staticmethod
+    def _check_stored_unique(e: EntityDef, stored: DataFrame) -> None:
+        """Fail if a value of ``unique_output`` is null or occurs twice; only this column is read and shuffled."""
+        value = F.col(e.unique_output)
+        text = F.concat(F.lit(f"{e.unique_output}="), F.coalesce(value.cast("string"), F.lit("null")))
+        null_key = F.raise_error(F.concat(F.lit(f"table {e.name} has a row with a null key: "), text))
+        repeated = F.raise_error(F.concat(F.lit(f"table {e.name} holds a key more than once: "), text))
+        counts = stored.groupBy(e.unique_output).agg(F.count(F.lit(1)).alias("_n"))
+        guard = F.when(value.isNull(), null_key).when(F.col("_n") > 1, repeated).otherwise(F.lit(False))
+        counts.where(guard).count()
+
+    def stage(self, entities: Sequence[EntityDef], publication: Publication) -> list[BuildResult]:
+        """Build every entity as ``<name>_results`` of a publication, in dependency order.
+
+        All definitions and types are checked before anything is written. Entities that read
+        others read their staged files.
         """
         ordered = self.validate(entities)
-        staging = os.path.join(run_folder, "_staging")
-        fs = _FileSystem(self.spark, run_folder)
-        if fs.exists(run_folder):
-            raise DefinitionError(f"run folder {run_folder} already exists")
+        self._check_types(ordered)
         staged: dict[str, DataFrame] = {}
-        counts: dict[str, int] = {}
-        try:
-            for e in ordered:
-                path = os.path.join(staging, f"{e.name}_results")
-                counts[e.name] = self._write(self.plan(e, staged), e, path)
-                staged[e.name] = self.read_output(e, path)
-        except BaseException:
-            fs.delete(staging)
-            raise
         results = []
         for e in ordered:
-            final = os.path.join(run_folder, f"{e.name}_results")
-            fs.rename(os.path.join(staging, f"{e.name}_results"), final)
-            results.append(BuildResult(e.name, final, counts[e.name]))
-        fs.delete(staging)
+            name = f"{e.name}_results"
+            rows = self._write(self.plan(e, staged, check_unique=False), e, publication.path(name))
+            staged[e.name] = self.read_output(e, publication.path(name))
+            if e.unique_output is not None:
+                self._check_stored_unique(e, staged[e.name])
+            results.append(BuildResult(e.name, publication.final(name), rows))
         return results
 
-class _FileSystem:
-    """The few Hadoop file-system calls a publish step needs."""
+    def write(self, entities: Sequence[EntityDef], folder: str) -> list[BuildResult]:
+        """Build every entity and publish it as ``<folder>/<name>_results``.
 
-    def __init__(self, spark: SparkSession, some_path: str) -> None:
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(some_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._path(path)))
-
-    def delete(self, path: str) -> None:
-        if self.exists(path):
-            self._fs.delete(self._path(path), True)
+        Folders of these names from an earlier run are replaced whole, all at the end; if anything
+        fails, they stay as they were.
+        """
+        with Publication(self.spark, folder) as publication:
+            return self.stage(entities, publication)
 
-    def rename(self, src: str, dst: str) -> None:
-        parent = self._path(dst).getParent()
-        if parent is not None:
-            self._fs.mkdirs(parent)
-        if not self._fs.rename(self._path(src), self._path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
 
 def project_rows(
     frame: DataFrame,

@@ -40,11 +40,16 @@ def output_root(spark: SparkSession) -> str:
     )
 
 
+def entity_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` publishes its entities. Each run replaces those of the run before."""
+    return os.path.join(output_root(spark), job)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job``, unique to this run.
 
-    Each run writes into a folder of its own, so a rerun never mixes its
-    files with those of an earlier, possibly interrupted run, and nothing an
+    For what a run writes besides entities. It never mixes with the files of
+    an earlier, possibly interrupted run, and nothing an
     earlier run made has to be removed.
     """
     return os.path.join(output_root(spark), job, f"run-{uuid.uuid4().hex[:12]}")
