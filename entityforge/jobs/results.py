@@ -115,7 +115,9 @@ def build_district_sheets(spark: SparkSession, folder: str) -> DataFrame:
 def convert_results_json(spark: SparkSession, lines: DataFrame, schema_file: str | Path = RESULTS_SCHEMA) -> DataFrame:
     """Convert tally files of JSON lines (``file``, ``line_number``, ``line``) to
     records of the results schema; files with a bad line are set aside."""
-    return convert_files(spark, lines, schema_file, new_run_folder(spark, "convert_results_json"))
+    folder = new_run_folder(spark, "convert_results_json")
+    convert_files(spark, lines, schema_file, folder)
+    return avro.read_avro(spark, f"{folder}/records")
 
 
 RESULT_FACTS_SQL = f"""

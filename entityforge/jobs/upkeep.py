@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from entityforge.functions.builtin import parse_int_or_null
 from entityforge.jobs.records import FIRST, SECOND, THIRD, THIRD_ENTITY, read_records, typed_entity
-from entityforge.operators.compare import changed_rows
+from entityforge.operators.compare import changed_rows, merged_rows
 from entityforge.plans.build import EntityBuilder
-from entityforge.sources.tables import new_run_folder
+from entityforge.plans.publish import Publication
+from entityforge.sources import avro
+from entityforge.sources.tables import entity_folder, new_run_folder
 
 SECOND_LATER = "second_records_later"
 
@@ -69,6 +71,46 @@ def build_third_entity_repaired(spark: SparkSession, folder: str) -> DataFrame:
     return builder.read_output(THIRD_ENTITY, built.folder)
 
 
+def republish_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ``latest_second`` from one export, then replace it with the rebuild from a later one.
+
+    Returns the published rows. A rebuild that fails leaves those of the first run.
+    """
+    target = entity_folder(spark, "republish_entity")
+    for table in (SECOND, SECOND_LATER):
+        builder, entity = EntityBuilder(spark, {table: read_records(spark, folder, table)}), typed_entity("latest_second", table)
+        (built,) = builder.write([entity], target)
+    return builder.read_output(entity, built.folder)
+
+
+def merge_record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ``merged_second`` from the second export, then merge the third feed into it as changes.
+
+    For each id the latest of the published row and its changes counts, and at a tie the greatest
+    number. So merging changes again, or in another order, changes nothing. Changes without
+    an id or a number go to ``merged_second_quarantine`` with the reason. Returns the published rows.
+    """
+    target = entity_folder(spark, "merge_record_changes")
+    entity = typed_entity("merged_second", SECOND)
+    builder = EntityBuilder(spark, {SECOND: read_records(spark, folder, SECOND)})
+    (built,) = builder.write([entity], target)
+
+    changes = read_records(spark, folder, THIRD).withColumn("number", parse_int_or_null(F.col("value")))
+    reason = F.when(F.col("id").isNull(), "no id").when(F.col("number").isNull(), "value is not a 32-bit integer")
+    changes = changes.withColumn("reason", reason)
+    with Publication(spark, target) as published:
+        quarantine = changes.where("reason IS NOT NULL").select("id", "created_at", "value", "reason")
+        avro.write_avro(quarantine, published.path("merged_second_quarantine"))
+        usable = changes.where("reason IS NULL").select("id", "number", F.col("created_at").alias("created"))
+        merged = merged_rows(builder.read_output(entity, built.folder), usable, "id", ["created", "number"])
+        builder.write_rows(merged, entity, published)
+    return builder.read_output(entity, built.folder)
+
+
+LATEST_SECOND_SQL = """
+SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records_later
+"""
+
 REBUILD_CHANGES_SQL = """
 WITH old AS (SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records),
      new AS (SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records_later)

@@ -1,4 +1,4 @@
-"""Comparing two runs of one entity, before the newer one is published."""
+"""Comparing two runs of one entity, and merging changes into one."""
 
 from __future__ import annotations
 
@@ -25,3 +25,13 @@ def changed_rows(published: DataFrame, rebuilt: DataFrame, key: str) -> DataFram
     both = old.join(new, key, "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
     sides = [F.col(f"_{side}.{c}").alias(f"{side}_{c}") for c in values for side in ("old", "new")]
     return both.select(key, "change", *sides)
+
+
+def merged_rows(published: DataFrame, changes: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """For each key the row that is last by the columns of ``order``, of the published one and its changes.
+
+    ``order`` names all columns but the key, so equal rows are one and the result depends on neither the order of the
+    changes nor on merging some of them before. A key that changes a million times is reduced where its rows lie.
+    """
+    rows = published.unionByName(changes).groupBy(key).agg(F.max(F.struct(*order)).alias("last"))
+    return rows.select(key, "last.*").select(*published.columns)

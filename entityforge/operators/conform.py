@@ -6,7 +6,7 @@ value that does not fit (a total beyond the 32-bit range for an ``int``
 field, say) fails the job instead of wrapping or turning null, whatever the
 session's ANSI setting. A field without an attribute takes its default; a
 required field without either is a definition error, and a null arriving in
-a required field fails the job.
+a required field fails the job, as does a value outside an enum or of another size than a fixed one.
 """
 
 from __future__ import annotations
@@ -48,6 +48,16 @@ def _whole_from_fraction(frame: DataFrame, name: str, target: str) -> bool:
     return fractional and isinstance(_parse_datatype_string(target), IntegralType)
 
 
+def _allowed(value: Column, field, entity: str) -> Column:
+    """The value, if the field's enum or fixed size allows it."""
+    if not field.symbols and field.size is None:
+        return value
+    other = ~value.isin(*field.symbols) if field.symbols else F.octet_length(value) != field.size
+    shown = value if field.symbols else F.hex(value)
+    message = F.concat(F.lit(f"entity {entity}: the schema does not allow this value of {field.name}: "), shown)
+    return F.when(other, F.raise_error(message)).otherwise(value)
+
+
 def conform(frame: DataFrame, fields: Sequence, entity: str) -> DataFrame:
     """Select ``frame``'s columns in schema order, typed, defaulted and
     checked for required values."""
@@ -72,6 +82,7 @@ def conform(frame: DataFrame, fields: Sequence, entity: str) -> DataFrame:
             value = F.lit(f.default).cast(f.type)
         else:
             value = F.lit(None).cast(f.type)
+        value = _allowed(value, f, entity)
         if f.required:
             value = F.when(
                 value.isNull(), F.raise_error(F.lit(f"entity {entity}: null in required field {f.name}"))

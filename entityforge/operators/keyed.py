@@ -100,6 +100,17 @@ def reject_null_keys(frame: DataFrame, key: Sequence[str], table: str) -> DataFr
     return frame.where(F.when(any_null, F.raise_error(message)).otherwise(F.lit(True)))
 
 
+def require_unique(stored: DataFrame, column: str, table: str) -> None:
+    """Fail if a value of ``column`` is null or occurs twice. Only this column is read and
+    shuffled, so check stored rows rather than a plan that would be computed again."""
+    value = F.col(column)
+    text = F.concat(F.lit(f"{column}="), F.coalesce(value.cast("string"), F.lit("null")))
+    null_key = F.raise_error(F.concat(F.lit(f"table {table} has a row with a null key: "), text))
+    repeated = F.raise_error(F.concat(F.lit(f"table {table} holds a key more than once: "), text))
+    counts = stored.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    counts.where(F.when(value.isNull(), null_key).when(F.col("_n") > 1, repeated).otherwise(F.lit(False))).count()
+
+
 def strict_join(sources: Sequence[KeyedSource], key_names: Sequence[str] | None = None) -> DataFrame:
     """Join ``sources`` one to one on their keys, failing on any key fault.
 

@@ -14,7 +14,8 @@ only ``SUM``                      the table's key
 
 Grouping is a plain ``groupBy(...).agg(F.sum(...))``: Spark combines rows
 map-side before the exchange, so a group that holds a third of all rows is
-reduced to one partial row per task before anything is shuffled.
+reduced to one partial row per task before anything is shuffled. Totals of
+doubles have the same bits whatever the order of the rows.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from entityforge.errors import DefinitionError
+from entityforge.functions.exact_sum import exact_sum
 from entityforge.operators.keyed import reject_null_keys
 
 
@@ -57,8 +60,10 @@ def grain_kinds(modes: Mapping[str, str], key: str) -> set[str]:
     return kinds
 
 
-def _total(table: str, column: str) -> Column:
+def _total(table: str, frame: DataFrame, column: str) -> Column:
     """The sum of a column; one that does not fit fails the job in every session mode."""
+    if isinstance(frame.schema[column].dataType, DoubleType):
+        return exact_sum(F.col(column))
     total = F.try_sum(column)
     message = F.raise_error(F.lit(f"table {table}: the sum of {column} does not fit its type"))
     return F.when(total.isNull() & (F.count(column) > 0), message).otherwise(total)
@@ -91,6 +96,6 @@ def reduce_table(table: str, frame: DataFrame, modes: Mapping[str, str], key: st
             raise DefinitionError(f"table {table} has no key column {key}")
         grain = [key]
         source = reject_null_keys(frame, [key], table)
-    totals = [_total(table, c).alias(c) for c in sums if c not in grain]
+    totals = [_total(table, frame, c).alias(c) for c in sums if c not in grain]
     grouped = source.groupBy(*grain).agg(*totals) if totals else source.select(*grain).distinct()
     return Reduced(table, grouped, tuple(grain), tuple(used), True)

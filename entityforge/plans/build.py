@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from entityforge.errors import DefinitionError
 from entityforge.functions.registry import FunctionRegistry, default_registry
 from entityforge.operators.conform import check_schema, conform
-from entityforge.operators.keyed import KeyedSource, strict_join
+from entityforge.operators.keyed import KeyedSource, require_unique, strict_join
 from entityforge.operators.reduce import Reduced, grain_kinds, reduce_table
 from entityforge.plans.definition import EntityDef
 from entityforge.plans.publish import Publication
@@ -244,6 +244,8 @@ class EntityBuilder:
         """The Avro schema of the entity's files; a type that Avro lacks is a definition error."""
         if e.schema is None or self.sink_format != "avro":
             return None
+        if e.avro_schema is not None:
+            return e.avro_schema
         return avro.record_schema(e.name, [(f.name, f.type, f.required, f.default) for f in e.schema])
 
     def read_output(self, e: EntityDef, path: str) -> DataFrame:
@@ -265,17 +267,6 @@ class EntityBuilder:
             except AnalysisException as error:
                 raise DefinitionError(f"entity {e.name}: {error}") from error
 
-    @staticmethod
-    def _check_stored_unique(e: EntityDef, stored: DataFrame) -> None:
-        """Fail if a value of ``unique_output`` is null or occurs twice; only this column is read and shuffled."""
-        value = F.col(e.unique_output)
-        text = F.concat(F.lit(f"{e.unique_output}="), F.coalesce(value.cast("string"), F.lit("null")))
-        null_key = F.raise_error(F.concat(F.lit(f"table {e.name} has a row with a null key: "), text))
-        repeated = F.raise_error(F.concat(F.lit(f"table {e.name} holds a key more than once: "), text))
-        counts = stored.groupBy(e.unique_output).agg(F.count(F.lit(1)).alias("_n"))
-        guard = F.when(value.isNull(), null_key).when(F.col("_n") > 1, repeated).otherwise(F.lit(False))
-        counts.where(guard).count()
-
     def stage(self, entities: Sequence[EntityDef], publication: Publication) -> list[BuildResult]:
         """Build every entity as ``<name>_results`` of a publication, in dependency order.
 
@@ -291,10 +282,18 @@ class EntityBuilder:
             rows = self._write(self.plan(e, staged, check_unique=False), e, publication.path(name))
             staged[e.name] = self.read_output(e, publication.path(name))
             if e.unique_output is not None:
-                self._check_stored_unique(e, staged[e.name])
+                require_unique(staged[e.name], e.unique_output, e.name)
             results.append(BuildResult(e.name, publication.final(name), rows))
         return results
 
+    def write_rows(self, rows: DataFrame, e: EntityDef, publication: Publication) -> BuildResult:
+        """Publish rows that were made otherwise as the entity ``e``, under its schema."""
+        name = f"{e.name}_results"
+        if e.schema is not None:
+            rows = conform(rows, e.schema, e.name)
+        count = self._write(rows, e, publication.path(name))
+        return BuildResult(e.name, publication.final(name), count)
+
     def write(self, entities: Sequence[EntityDef], folder: str) -> list[BuildResult]:
         """Build every entity and publish it as ``<folder>/<name>_results``.
 

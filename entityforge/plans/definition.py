@@ -20,12 +20,14 @@ Definitions can be written in Python or read from TOML files of this shape::
 
 Modes may be spelled ``aggregates`` or ``agg``, in either letter case.
 An optional ``[[schema]]`` array declares output fields with ``name``,
-``type``, ``required`` (default true) and ``default``; an optional ``[keys]``
-table names the key column of a source table when it is not ``id``.
+``type``, ``required`` (default true) and ``default``. Instead, ``schema_file`` may
+name an Avro schema file beside the definition, with enums, fixed sizes and
+nested types. An optional ``[keys]`` table names the key column of a source table when it is not ``id``.
 """
 
 from __future__ import annotations
 
+import json
 import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -33,6 +35,7 @@ from pathlib import Path
 from typing import Any
 
 from entityforge.errors import DefinitionError
+from entityforge.sources.avro_schema import resolve, spark_type, takes_null, value_type
 
 MODES = ("ALL", "UNIQUE", "SUM")
 
@@ -72,12 +75,30 @@ class Attribute:
 
 @dataclass(frozen=True)
 class Field:
-    """A field of an output schema. ``default`` of ``None`` means none."""
+    """A field of an output schema. ``default`` of ``None`` means none.
+
+    With ``symbols``, only these values are allowed; with ``size``, only values of so many bytes.
+    """
 
     name: str
     type: str
     required: bool = True
     default: Any = None
+    symbols: tuple[str, ...] = ()
+    size: int | None = None
+
+
+def fields_of(schema: str) -> tuple[Field, ...]:
+    """The output fields that the text of an Avro record schema declares."""
+    record = resolve(json.loads(schema))
+    if not isinstance(record, dict) or record["type"] != "record":
+        raise DefinitionError("the schema of an entity has to be a record")
+    fields = []
+    for f in record["fields"]:
+        kind = value_type(f["type"])
+        symbols, size = tuple(kind.get("symbols", ())), kind.get("size")
+        fields.append(Field(f["name"], spark_type(kind), not takes_null(f["type"]), f.get("default"), symbols, size))
+    return tuple(fields)
 
 
 @dataclass(frozen=True)
@@ -88,7 +109,8 @@ class EntityDef:
     attributes are output in definition order. ``keys`` maps a source
     table to its key column (default ``id``). ``unique_output`` names an
     output column that must hold each value once, for instance a surrogate
-    id that must not collide.
+    id that must not collide. ``avro_schema`` is the text of the schema file that ``schema`` comes
+    from; the entity's files are written under it.
     """
 
     name: str
@@ -96,9 +118,12 @@ class EntityDef:
     schema: tuple[Field, ...] | None = None
     keys: Mapping[str, str] = field(default_factory=dict)
     unique_output: str | None = None
+    avro_schema: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "attributes", tuple(self.attributes))
+        if self.avro_schema is not None:
+            object.__setattr__(self, "schema", fields_of(self.avro_schema))
         if self.schema is not None:
             object.__setattr__(self, "schema", tuple(self.schema))
         object.__setattr__(self, "keys", dict(self.keys))
@@ -157,8 +182,8 @@ def _as_source(raw: Mapping[str, Any], where: str) -> Source:
     return Source(str(raw["table"]), tuple(str(c) for c in columns), None if modes is None else tuple(modes))
 
 
-def parse_definition(doc: Mapping[str, Any]) -> EntityDef:
-    """Build an :class:`EntityDef` from a parsed TOML document."""
+def parse_definition(doc: Mapping[str, Any], folder: str | Path = ".") -> EntityDef:
+    """Build an :class:`EntityDef` from a parsed TOML document; ``folder`` holds the schema file that it may name."""
     name = doc.get("name")
     if not isinstance(name, str) or not name:
         raise DefinitionError("an entity definition needs a non-empty 'name'")
@@ -172,7 +197,11 @@ def parse_definition(doc: Mapping[str, Any]) -> EntityDef:
             raise DefinitionError(f"{where}: needs 'fn'")
         sources = tuple(_as_source(s, where) for s in body.get("sources", []))
         attrs.append(Attribute(attr_name, str(body["fn"]), sources))
-    schema = None
+    schema = avro_schema = None
+    if "schema" in doc and "schema_file" in doc:
+        raise DefinitionError(f"entity {name}: give either 'schema' or 'schema_file', not both")
+    if "schema_file" in doc:
+        avro_schema = Path(folder, doc["schema_file"]).read_text(encoding="utf-8")
     if "schema" in doc:
         schema = tuple(
             Field(str(f["name"]), str(f["type"]), bool(f.get("required", True)), f.get("default"))
@@ -184,13 +213,14 @@ def parse_definition(doc: Mapping[str, Any]) -> EntityDef:
         schema,
         dict(doc.get("keys", {})),
         doc.get("unique_output"),
+        avro_schema,
     )
 
 
 def load_definition(path: str | Path) -> EntityDef:
     """Read one entity definition from a TOML file."""
     with open(path, "rb") as fh:
-        return parse_definition(tomllib.load(fh))
+        return parse_definition(tomllib.load(fh), Path(path).parent)
 
 
 def load_definitions(paths: Iterable[str | Path]) -> list[EntityDef]:

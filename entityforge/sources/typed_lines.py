@@ -1,79 +1,81 @@
-"""Converting JSON lines to typed records under any declared Avro schema.
+"""Converting JSON lines to typed records under any Avro schema.
 
-Lines arrive as rows ``(file, line_number, line)``. A line is good when it is one
-JSON object that holds every field of the schema with a value of the field's
-type and range; a whole number also does for a ``double``. Fields that the schema
-lacks are ignored. A file converts only when all of its lines are good.
+Lines arrive as rows ``(file, line_number, line)``. A line is good when its whole text is one
+JSON object that the schema takes (see :func:`entityforge.sources.avro_schema.json_reader`).
+A file converts only when all of its lines are good. Every line is parsed once; what
+it holds, or that it is bad, is stored, and all that follows reads that.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from entityforge.errors import DefinitionError
 from entityforge.sources import avro
+from entityforge.sources.avro_schema import json_reader, resolve, spark_type
 
-# Avro type of a field, its Spark type, and the kinds of JSON value that it takes.
-FIELD_TYPES = {
-    "boolean": ("boolean", "BOOLEAN"),
-    "int": ("int", "BIGINT"),
-    "long": ("bigint", "BIGINT"),
-    "double": ("double", "BIGINT|DOUBLE|DECIMAL.*"),
-    "string": ("string", "STRING"),
-}
-
-# An escaped surrogate that is not half of a pair, which no text can hold.
-_LONE_SURROGATE = (
-    r"(?<!\\)(?:\\\\)*+(?:\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F])"
-    r"|(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F])"
-)
-
-
-def _value(parsed: Column, name: str, avro_type: str) -> Column:
-    """The field's value, or null when it is missing, of another type or out of range."""
-    spark_type, kinds = FIELD_TYPES[avro_type]
-    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
-    value = F.try_variant_get(parsed, f"$.{name}", spark_type)
-    fits = kind.rlike(f"^({kinds})$")
-    if avro_type == "double":
-        fits = fits & (F.abs(value) < float("inf"))
-    return F.when(fits, value)
-
-
-def typed_records(lines: DataFrame, schema: dict) -> DataFrame:
-    """``file``, ``line_number`` and ``record``: a struct with the schema's fields, null when the line is bad."""
-    for field in schema["fields"]:
-        if not isinstance(field["type"], str) or field["type"] not in FIELD_TYPES:
-            raise DefinitionError(f"field {field['name']}: no JSON conversion to {field['type']}")
-    line, place = F.col("line"), ["file", "line_number"]
-    # The parser stops after one value. Text behind it breaks a list or an object around the line.
-    whole = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull() & ~line.rlike(_LONE_SURROGATE)
-    listed = F.try_parse_json(F.concat(F.lit("["), F.when(whole, line), F.lit("]")))
-    single = F.try_variant_get("listed", "$[1]", "variant").isNull()
-    parsed = F.when(single, F.try_variant_get("listed", "$[0]", "variant"))
-    values = [_value(F.col("parsed"), f["name"], f["type"]).alias(f["name"]) for f in schema["fields"]]
-    # One step each, so that every line is parsed once and not once per field.
-    rows = lines.select(*place, listed.alias("listed")).select(*place, parsed.alias("parsed"))
-    rows = rows.select(*place, F.struct(*values).alias("record"))
-    known = F.lit(True)
-    for field in schema["fields"]:
-        known = known & F.col("record").getField(field["name"]).isNotNull()
-    return rows.select(*place, F.when(known, F.col("record")).alias("record"))
-
-
-def convert_files(spark: SparkSession, lines: DataFrame, schema_file: str | Path, folder: str) -> DataFrame:
+
+def _object(members: list[tuple[str, Any]]) -> dict[str, Any]:
+    found = dict(members)
+    if len(found) != len(members):
+        raise ValueError("a name occurs twice")
+    return found
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def typed_records(lines: DataFrame, schema: dict, exact: bool = False) -> DataFrame:
+    """``file``, ``line_number`` and ``record``: a struct with the schema's fields, null when the line is bad.
+
+    Fields that the schema lacks are ignored, or make a line bad with ``exact``.
+    """
+    resolved = resolve(schema)
+    if resolved["type"] != "record":
+        raise DefinitionError("lines hold records, so the schema has to be one")
+    read, kind = json_reader(resolved, exact), _parse_datatype_string(spark_type(resolved))
+    stored = to_arrow_type(kind)
+
+    def record(decoder: json.JSONDecoder, line: str | None) -> dict | None:
+        try:
+            return read(decoder.decode((line or "").strip(" \t\r\n")))
+        except (ValueError, OverflowError, RecursionError):
+            return None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(object_pairs_hook=_object, parse_constant=_refuse)
+        for batch in batches:
+            records = pa.array([record(decoder, line) for line in batch.column("line").to_pylist()], stored)
+            columns = [batch.column("file"), batch.column("line_number"), records]
+            yield pa.RecordBatch.from_arrays(columns, names=["file", "line_number", "record"])
+
+    rows = lines.select("file", "line_number", "line")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:2], StructField("record", kind)]))
+
+
+def convert_files(
+    spark: SparkSession, lines: DataFrame, schema_file: str | Path, folder: str, exact: bool = False
+) -> DataFrame:
     """Convert every file whose lines are all good.
 
     Writes the records as ``<folder>/records`` (Avro, under the schema) and one
     row per other file as ``<folder>/failed_files``: ``file``, ``lines``,
-    ``bad_lines`` and ``first_bad_line``. Returns the records as written.
+    ``bad_lines`` and ``first_bad_line``. Returns ``file``, ``line_number`` and ``record`` of the
+    converted files.
     """
     text = Path(schema_file).read_text(encoding="utf-8")
-    checked = typed_records(lines, json.loads(text))
+    typed_records(lines, json.loads(text), exact).write.parquet(f"{folder}/checked_lines")
+    checked = spark.read.parquet(f"{folder}/checked_lines")
     bad = F.col("record").isNull()
     status = checked.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -82,5 +84,6 @@ def convert_files(spark: SparkSession, lines: DataFrame, schema_file: str | Path
     )
     status.where("bad_lines > 0").write.parquet(f"{folder}/failed_files")
     failed = spark.read.parquet(f"{folder}/failed_files").select("file")
-    avro.write_avro(checked.join(failed, "file", "left_anti").select("record.*"), f"{folder}/records", text)
-    return avro.read_avro(spark, f"{folder}/records")
+    converted = checked.join(failed, "file", "left_anti")
+    avro.write_avro(converted.select("record.*"), f"{folder}/records", text)
+    return converted

@@ -17,6 +17,7 @@ TABLES = (
     "second_records_later",
     "nation",
     "customer",
+    "orders",
 )
 
 

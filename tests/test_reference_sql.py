@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from entityforge.jobs import elections, joined, records, results, upkeep
+from entityforge.jobs import elections, joined, records, results, tallies, upkeep
+from entityforge.streaming import leaders
 from helpers import duckdb_rows, normalised, spark_rows
 
 CASES = [
@@ -57,6 +58,11 @@ CASES = [
     (upkeep.entity_rebuild_diff, upkeep.REBUILD_CHANGES_SQL),
     (joined.build_nation_dimension, joined.NATION_TOTALS_SQL),
     (joined.build_with_user_functions, joined.ACTIVITY_SQL),
+    (joined.build_customer_entity, joined.CUSTOMER_SQL),
+    (upkeep.republish_entity, upkeep.LATEST_SECOND_SQL),
+    (tallies.build_clean_province_dimension, tallies.CLEAN_PROVINCE_SQL),
+    (tallies.build_tally_history, tallies.TALLY_HISTORY_SQL),
+    (leaders.stream_district_leaders, leaders.DISTRICT_LEADERS_SQL),
 ]
 
 # Jobs that must refuse the small copy, and what their error says.
