@@ -1,8 +1,8 @@
-"""A compact trie of words and the words before them, with a quantised value for each pair.
+"""A compact trie of words and of what stands before them, with quantised values.
 
-Both levels are sorted whole numbers in Elias-Fano form: the low bytes stand
-as they are, and the high parts are unary gaps in a bit vector. For the second
-level the high part is the word's place in the first, so the same bits are the
+Each level holds sorted whole numbers in Elias-Fano form: the low bytes stand
+as they are, and the high parts are unary gaps in a bit vector. Below the first
+level the high part is the parent's place in the level above, so the same bits are the
 pointers from a word to its contexts. All arrays are views of one buffer,
 which may be a memory-mapped file.
 """
@@ -90,28 +90,47 @@ class EliasFano:
         return np.where(found, first, -1)
 
 
-class ContextTrie:
-    """Values of (word, context) pairs; words have 64 bits and contexts 32."""
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values in equal steps of 16 bits, with the least value and the step."""
+    least = values.min(initial=0)
+    step = max((values.max(initial=0) - least) / VALUE_STEPS, 1e-12)
+    return np.round((values - least) / step).astype(np.uint16), np.array([least, step])
+
+
+class NgramTrie:
+    """Words, the words before them, and the words before those, each level relative to the one above.
+
+    Words have 64 bits and stand with their exact counts. Contexts have 32 bits in the second level and 24
+    in the third. Pairs have two quantised values and triples have one.
+    """
 
     def __init__(self, buffer):
         arrays = unpack(buffer)
-        self.words, self.pairs = EliasFano(arrays[:4]), EliasFano(arrays[4:8])
-        self.values, (self.least, self.step) = arrays[8:]
+        self.words, self.pairs, self.triples = (EliasFano(arrays[k : k + 4]) for k in (0, 4, 8))
+        self.counts, *self._coded = arrays[12:]
 
     @staticmethod
-    def build(words: np.ndarray, word_of: np.ndarray, contexts: np.ndarray, values: np.ndarray) -> bytes:
-        """``words`` rise; pairs rise by place of the word and then context."""
-        pairs = (word_of.astype(np.uint64) << np.uint64(32)) | contexts.astype(np.uint64)
-        least = values.min(initial=0)
-        step = max((values.max(initial=0) - least) / VALUE_STEPS, 1e-12)
-        coded = np.round((values - least) / step).astype(np.uint16)
-        return pack([*EliasFano.arrays_of(words), *EliasFano.arrays_of(pairs), coded, np.array([least, step])])
-
-    def find(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The value of each pair, or NaN."""
-        word = self.words.find(words)
-        pair = self.pairs.find((np.maximum(word, 0).astype(np.uint64) << np.uint64(32)) | contexts.astype(np.uint64))
-        known = (word >= 0) & (pair >= 0)
-        out = np.full(len(words), np.nan)
-        out[known] = self.values[pair[known]] * self.step + self.least
+    def build(
+        words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_values: list[np.ndarray], triples: np.ndarray, triple_values: np.ndarray
+    ) -> bytes:
+        """All keys rise; those of pairs are ``place of the word << 32 | context``, those of triples ``place of the pair << 24 | context``."""
+        values = [a for v in (*pair_values, triple_values) for a in _coded(v)]
+        levels = [a for keys in (words, pairs, triples) for a in EliasFano.arrays_of(keys)]
+        return pack([*levels, counts.astype(np.int64), *values])
+
+    def count(self, places: np.ndarray) -> np.ndarray:
+        """Counts of the words at these places; 0 for a place of -1."""
+        return np.where(places >= 0, self.counts[places], 0) if len(self.counts) else np.zeros(len(places), np.int64)
+
+    def below(self, level: EliasFano, places: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The place of each context below its parent's place in the level above, or -1."""
+        bits = np.uint64(32 if level is self.pairs else 24)
+        found = level.find((np.maximum(places, 0).astype(np.uint64) << bits) | contexts.astype(np.uint64))
+        return np.where(places >= 0, found, -1)
+
+    def value(self, which: int, places: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """Value 0 or 1 of pairs, or 2, that of triples; ``otherwise`` for a place of -1."""
+        codes, (least, step) = self._coded[2 * which : 2 * which + 2]
+        out, there = otherwise.astype(np.float64), places >= 0
+        out[there] = codes[places[there]] * step + least
         return out

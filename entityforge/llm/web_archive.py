@@ -26,10 +26,10 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entityforge.llm.stores import file_store
 from entityforge.llm.texts import durable, read_corpus
 from entityforge.llm.zip_reader import data_offset, members
 from entityforge.sources.tables import new_run_folder
@@ -43,13 +43,6 @@ RECORDS = (
 )
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder named by a URI or a local path."""
-    if folder.startswith("file:"):
-        folder = "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder)
-
-
 def _record(page_id: int | None, url: str | None, payload: bytes, first: int | None, is_first: bool, date: str) -> tuple[bytes, str]:
     """A compressed WARC record and the payload's digest."""
     digest = base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
@@ -87,7 +80,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
-        store, root = _store(folder)
+        store, root = file_store(folder)
         store.create_dir(root)
         archive, index = io.BytesIO(), []
 
@@ -142,7 +135,7 @@ def read_packages(packages: DataFrame, folder: str, *, with_payload: bool = True
     """
 
     def run(batches):
-        store, _ = _store(folder)
+        store, _ = file_store(folder)
         names = [part.split()[0] for part in RECORDS.split(", ")]
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
         for batch in batches:
@@ -160,7 +153,9 @@ def read_packages(packages: DataFrame, folder: str, *, with_payload: bool = True
                         columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                         yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return packages.select("package", "size").repartition("package").mapInArrow(run, RECORDS)
+    # The rows are tiny. Without a number, Spark would merge them into one task that reads all packages.
+    tasks = max(1, packages.count())
+    return packages.select("package", "size").repartition(tasks, "package").mapInArrow(run, RECORDS)
 
 
 def archive_report(spark, folder: str) -> DataFrame:
