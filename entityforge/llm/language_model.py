@@ -3,7 +3,7 @@
 The probability of a word ``w`` after ``u v`` is ``(c(uvw) + PAIR * c(vw) + PRIOR * p(w)) /
 (c(uv) + PAIR * c(v) + PRIOR)``, where ``p(w)`` is its share of all training tokens and all unknown
 words share one more token. So a sequence that was not seen backs off to the pair, and then to the word.
-Sequences of three that occur once are left out of the model.
+Triples that occur once count as not seen, so the model keeps the small part of them that recurs.
 
 The logarithm of each part needs the counts of one word and what stands before it. So every occurrence
 goes once to the block of its word. There the learned ones become a trie with the smoothed values, which is
@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,7 +153,9 @@ def _frequent(docs: DataFrame) -> Frequent:
     sample = _count(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0), None)
     keys = [np.unique(np.append(sample[0], _END)), sample[2], sample[4]]
     exact = _count(docs.where("learned"), keys)
-    counted = [x for k, own in enumerate(keys) for x in (own, np.maximum(_lookup(*exact[2 * k : 2 * k + 2], own), 0))]
+    counts = [np.maximum(_lookup(*exact[2 * k : 2 * k + 2], own), 0) for k, own in enumerate(keys)]
+    counts[2] = np.where(counts[2] >= LEAST_SEEN, counts[2], 0)
+    counted = [x for both in zip(keys, counts, strict=True) for x in both]
     return Frequent(*counted, int(exact[7].sum()), int(exact[9].sum()))
 
 
@@ -168,7 +171,7 @@ def _occurrences(batch: pa.RecordBatch, base: int, frequent: Frequent, blocks: i
     pair = np.where(often, _lookup(frequent.pairs, frequent.pair_counts, keys[1]), -1)
     triple = np.where(pair >= 0, _lookup(frequent.triples, frequent.triple_counts, keys[2]), -1)
     here = triple >= 0
-    part = np.where(triple >= LEAST_SEEN, triple, 0)[here] + PAIR * pair[here] + frequent.base(seen[here])
+    part = triple[here] + PAIR * pair[here] + frequent.base(seen[here])
     after = np.where(tokens.words[here] == _END, 1, pair[here] + PAIR * seen[here] + PRIOR)
     model = np.bincount(rows[here], np.log10(part) - np.log10(after), count)
     own = [known, plain, model - np.log10((1 + PAIR) * frequent.texts + PRIOR), tokens.counts]
@@ -248,7 +251,7 @@ def _trie(grams: _Grams, counts: list[np.ndarray], frequent: Frequent) -> bytes:
     everywhere = _lookup(frequent.pairs, frequent.pair_counts, _joined(grams.words[word], before))
     two = np.where((everywhere >= 0) & (known >= 0)[word], everywhere, two)
     lower = PAIR * two + frequent.base(one)[word]
-    words, pairs, triples = one > 0, two > 0, three >= LEAST_SEEN
+    words, pairs, triples, once = one > 0, two > 1, three >= LEAST_SEEN, two == 1
     word_place, pair_place = np.cumsum(words) - 1, np.cumsum(pairs) - 1
     return NgramTrie.build(
         grams.words[words],
@@ -257,6 +260,7 @@ def _trie(grams: _Grams, counts: list[np.ndarray], frequent: Frequent) -> bytes:
         [np.log10(lower[pairs]), np.log10(two + PAIR * one[word] + PRIOR)[pairs]],
         (pair_place[pair[triples]].astype(np.uint64) << np.uint64(24)) | further[triples],
         np.log10(three + lower[pair])[triples],
+        (word_place[word[once]].astype(np.uint64) << np.uint64(32)) | before[once],
     )
 
 
@@ -274,7 +278,8 @@ def _look_up(grams: _Grams, trie: NgramTrie | None, frequent: Frequent) -> tuple
     one = np.maximum(one, 0)
     # A frequent pair is dealt over blocks, of which some have not learned it.
     two = np.where(often[word], _lookup(frequent.pairs, frequent.pair_counts, _joined(grams.words[word], before)), -1)
-    two = np.maximum(two, 0)
+    once = trie.below(trie.once, in_words[word], before) >= 0 if trie else False
+    two = np.where(two >= 0, two, once)
     lower = np.log10(PAIR * two + frequent.base(one)[word])
     after = np.log10(two + PAIR * one[word] + PRIOR)
     if trie:
@@ -329,7 +334,7 @@ def _answer(table: pa.Table, frequent: Frequent, folder: str, learn: bool) -> pa
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """One row for each document of a slice."""
+    """One row for each document of a slice, and in the first one the words that its blocks have learned."""
     main = table.filter(table.column("ids").is_valid())
     ids = main.column("ids").combine_chunks().flatten()
     learned = np.frombuffer(main.column("learned")[0].as_py(), np.uint16)
@@ -338,13 +343,14 @@ def _add_up(table: pa.Table) -> pa.Table:
         at, *sums = unpack(part)
         for total, more in zip((known, plain, model), sums, strict=True):
             total[at] += more
-    return pa.table(
-        {"doc_id": ids, "learned": learned > 0, "n_tokens": count, "n_known": known, "plain": plain, "model": model}
-    )
+    words = np.zeros(len(ids), np.int64)
+    words[0] = pc.sum(table.column("vocabulary")).as_py() or 0
+    columns = {"doc_id": ids, "learned": learned > 0, "n_tokens": count, "n_known": known, "plain": plain, "model": model}
+    return pa.table(columns | {"vocabulary": words})
 
 
 def _answers(docs: DataFrame, frequent: Frequent, blocks: int, folder: str, learn: bool) -> DataFrame:
-    """Send the occurrences of all texts to the tries, and store the sums that come back."""
+    """Send the occurrences of all texts to the tries, and store each document's sum of what comes back."""
 
     def ask(batches):
         base = task_row_base()
@@ -364,18 +370,15 @@ def _answers(docs: DataFrame, frequent: Frequent, blocks: int, folder: str, lear
     asked = docs.mapInArrow(
         ask, "block int, slice long, occurrences binary, own binary, ids array<long>, learned binary"
     )
-    return durable(
-        asked.groupBy("block").applyInArrow(
-            lambda table: _answer(table, frequent, folder, learn),
-            "slice long, own binary, ids array<long>, learned binary, vocabulary long",
-        )
+    answers = asked.groupBy("block").applyInArrow(
+        lambda table: _answer(table, frequent, folder, learn),
+        "slice long, own binary, ids array<long>, learned binary, vocabulary long",
     )
+    sums = "doc_id long, learned boolean, n_tokens long, n_known long, plain double, model double, vocabulary long"
+    return durable(answers.groupBy("slice").applyInArrow(_add_up, sums))
 
 
-def _scores(answers: DataFrame, tokens: int, vocabulary: int) -> DataFrame:
-    sums = answers.drop("vocabulary").groupBy("slice").applyInArrow(
-        _add_up, "doc_id long, learned boolean, n_tokens long, n_known long, plain double, model double"
-    )
+def _scores(sums: DataFrame, tokens: int, vocabulary: int) -> DataFrame:
     return sums.select(
         "doc_id",
         "learned",

@@ -101,21 +101,29 @@ class NgramTrie:
     """Words, the words before them, and the words before those, each level relative to the one above.
 
     Words have 64 bits and stand with their exact counts. Contexts have 32 bits in the second level and 24
-    in the third. Pairs have two quantised values and triples have one.
+    in the third. Pairs have two quantised values and triples have one. Pairs that were seen once have a
+    list of their own, as their values follow from the word's count.
     """
 
     def __init__(self, buffer):
         arrays = unpack(buffer)
         self.words, self.pairs, self.triples = (EliasFano(arrays[k : k + 4]) for k in (0, 4, 8))
-        self.counts, *self._coded = arrays[12:]
+        self.once = EliasFano(arrays[12:16])
+        self.counts, *self._coded = arrays[16:]
 
     @staticmethod
     def build(
-        words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_values: list[np.ndarray], triples: np.ndarray, triple_values: np.ndarray
+        words: np.ndarray,
+        counts: np.ndarray,
+        pairs: np.ndarray,
+        pair_values: list[np.ndarray],
+        triples: np.ndarray,
+        triple_values: np.ndarray,
+        once: np.ndarray,
     ) -> bytes:
         """All keys rise; those of pairs are ``place of the word << 32 | context``, those of triples ``place of the pair << 24 | context``."""
         values = [a for v in (*pair_values, triple_values) for a in _coded(v)]
-        levels = [a for keys in (words, pairs, triples) for a in EliasFano.arrays_of(keys)]
+        levels = [a for keys in (words, pairs, triples, once) for a in EliasFano.arrays_of(keys)]
         return pack([*levels, counts.astype(np.int64), *values])
 
     def count(self, places: np.ndarray) -> np.ndarray:
@@ -124,7 +132,7 @@ class NgramTrie:
 
     def below(self, level: EliasFano, places: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The place of each context below its parent's place in the level above, or -1."""
-        bits = np.uint64(32 if level is self.pairs else 24)
+        bits = np.uint64(24 if level is self.triples else 32)
         found = level.find((np.maximum(places, 0).astype(np.uint64) << bits) | contexts.astype(np.uint64))
         return np.where(places >= 0, found, -1)
 

@@ -26,13 +26,13 @@ def by_counting(rows):
     words = Counter(w for t in learned for w in t)
     pairs = Counter(p for t in learned for p in zip(["<", *t], t))
     triples = Counter(p for t in learned for p in zip(["<<", "<", *t], ["<", *t], t))
+    triples = Counter({k: n for k, n in triples.items() if n >= 2})
     n, v = words.total(), len(words)
     before = words | Counter({"<": len(learned)})
     contexts = pairs | Counter({("<<", "<"): len(learned)})
 
     def chance(u, v, w):
-        seen = triples[u, v, w] if triples[u, v, w] >= 2 else 0
-        part = seen + PAIR * pairs[v, w] + PRIOR * max(words[w], 1) / (n + 1)
+        part = triples[u, v, w] + PAIR * pairs[v, w] + PRIOR * max(words[w], 1) / (n + 1)
         return part / (contexts[u, v] + PAIR * before[v] + PRIOR)
 
     for doc_id, text, known in rows:
@@ -98,12 +98,13 @@ def test_trie_in_a_mapped_file(tmp_path):
     pairs = high([0, 0, 2], 32) | np.array([5, 9, 5], np.uint64)
     triples = high([1, 1, 2], 24) | np.array([4, 8, 4], np.uint64)
     values = [np.array(v) for v in ([-1.0, -2.0, -7.5], [1.0, 2.0, 3.0], [-0.5, -0.25, -3.0])]
-    (tmp_path / "levels").write_bytes(NgramTrie.build(words, np.array([7, 8, 9]), pairs, values[:2], triples, values[2]))
+    (tmp_path / "levels").write_bytes(NgramTrie.build(words, np.array([7, 8, 9]), pairs, values[:2], triples, values[2], high([1], 32) + np.uint64(6)))
     with (tmp_path / "levels").open("rb") as file:
         trie = NgramTrie(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
         word = trie.words.find(np.array([3, 3, 70, 1 << 60, 4], np.uint64))
         pair = trie.below(trie.pairs, word, np.array([9, 6, 5, 5, 5]))
         triple = trie.below(trie.triples, pair, np.array([8, 4, 4, 5, 4]))
         assert trie.count(word).tolist() == [7, 7, 8, 9, 0] and pair.tolist() == [1, -1, -1, 2, -1]
+        assert trie.below(trie.once, word, np.full(5, 6)).tolist() == [-1, -1, 0, -1, -1]
         assert np.allclose(trie.value(0, pair, np.full(5, 9.0)), [-2, 9, 9, -7.5, 9], atol=1e-3)
         assert np.allclose(trie.value(2, triple, np.full(5, 9.0)), [-0.25, 9, 9, 9, 9], atol=1e-3)
