@@ -1,18 +1,17 @@
-"""Count the tokens of whole texts for a byte-level BPE tokenizer.
+"""Count the tokens of whole texts for a byte-level BPE tokenizer, without encoding them.
 
-The tokenizer is compiled into two machines. The first one cuts the texts into
-pieces (see ``splitter``). The second reads a piece: its state is the hash of the
-characters so far, a map that composes like the first one's, here as running
-sums. Leaving a piece emits the number of tokens that the BPE merges make of
-it. These numbers are compiled from the vocabulary when a piece first occurs,
-and stay in a table of fixed size.
+The tokenizer is compiled into two transducers. The first one cuts the texts into
+pieces (see ``splitter``), where the maps of chunks compose through a prefix scan. The second reads the bytes of a
+piece, and its transitions emit token counts (see ``piece_transducer``). What a piece emits in all
+is kept under the piece's hash in a table of fixed size, so frequent pieces are read once.
 
 A special token's text within a document counts as that one token, and cuts the
-document in two. Null and empty texts have no tokens.
+document in two. Null and empty texts have no tokens. Rows that repeat an id are counted each on their own.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import cache
 from pathlib import Path
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from entityforge.llm.piece_transducer import PieceTransducer
 from entityforge.llm.splitter import END, classes, piece_starts
 from entityforge.llm.texts import map_texts, mixed, range_hashes, read_corpus
 
@@ -35,11 +35,9 @@ class TokenCounter:
     """Token counts of texts; keeps the counts of pieces it has met."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = json.loads(definition)
+        self.transducer = PieceTransducer(tokenizer["model"]["merges"])
+        self.specials = [t["content"] for t in tokenizer["added_tokens"]]
         self.pieces = np.zeros(1 << TABLE_BITS, np.uint64)
         self.emitted = np.zeros(1 << TABLE_BITS, np.int32)
 
@@ -52,8 +50,7 @@ class TokenCounter:
             _, first, place = np.unique(hashes[missing], return_index=True, return_inverse=True)
             new = missing[first]
             pieces = [text[a:b] for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)]
-            made = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            made = np.array([len(x) for x in made], np.int32)
+            made = np.array([self.transducer.count(piece.encode()) for piece in pieces], np.int32)
             self.pieces[slots[new]], self.emitted[slots[new]] = hashes[new], made
             counts[missing] = made[place]
         return counts
