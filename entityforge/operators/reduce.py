@@ -60,10 +60,8 @@ def grain_kinds(modes: Mapping[str, str], key: str) -> set[str]:
     return kinds
 
 
-def _total(table: str, frame: DataFrame, column: str) -> Column:
+def _total(table: str, column: str) -> Column:
     """The sum of a column; one that does not fit fails the job in every session mode."""
-    if isinstance(frame.schema[column].dataType, DoubleType):
-        return exact_sum(F.col(column))
     total = F.try_sum(column)
     message = F.raise_error(F.lit(f"table {table}: the sum of {column} does not fit its type"))
     return F.when(total.isNull() & (F.count(column) > 0), message).otherwise(total)
@@ -96,6 +94,7 @@ def reduce_table(table: str, frame: DataFrame, modes: Mapping[str, str], key: st
             raise DefinitionError(f"table {table} has no key column {key}")
         grain = [key]
         source = reject_null_keys(frame, [key], table)
-    totals = [_total(table, frame, c).alias(c) for c in sums if c not in grain]
+    doubles = {f.name for f in frame.schema if isinstance(f.dataType, DoubleType)}
+    totals = [(exact_sum(F.col(c)) if c in doubles else _total(table, c)).alias(c) for c in sums if c not in grain]
     grouped = source.groupBy(*grain).agg(*totals) if totals else source.select(*grain).distinct()
     return Reduced(table, grouped, tuple(grain), tuple(used), True)

@@ -40,7 +40,7 @@ def typed_records(lines: DataFrame, schema: dict, exact: bool = False) -> DataFr
 
     Fields that the schema lacks are ignored, or make a line bad with ``exact``.
     """
-    resolved = resolve(schema)
+    resolved = resolve({"type": "record", "name": "line", **schema})  # the fields alone will do
     if resolved["type"] != "record":
         raise DefinitionError("lines hold records, so the schema has to be one")
     read, kind = json_reader(resolved, exact), _parse_datatype_string(spark_type(resolved))
