@@ -10,7 +10,8 @@ others become revisit records that refer to it and keep the HTTP headers only.
 
 Packages go to the shared folder of the cluster. A task that runs again writes
 packages under new names, and only those of the finished attempt are listed. A
-null page counts as an empty one. Pages without an id come after all others.
+null page counts as an empty one. Pages without an id come after all others. Of equal pages with one
+id, that with the smallest address is archived in full; rows that repeat it in all three are archived alike.
 """
 
 from __future__ import annotations
@@ -69,13 +70,12 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         F.col("page_id").cast("long").alias("page_id"),
         "url",
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"),
-        F.monotonically_increasing_id().alias("row"),
     ).withColumn("digest", F.sha1("payload"))
-    # The address takes part so that both sides of the join read the same columns and number the rows alike.
-    order = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "url", "row")
-    first = rows.groupBy("digest").agg(F.min(order).alias("first"))
+    # Only the pages' own values decide, so a task that runs again decides alike.
+    own = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "url")
+    first = rows.groupBy("digest").agg(F.min(own).alias("first"))
     marked = rows.join(first, "digest").select(
-        "page_id", "url", "payload", F.col("first.page_id").alias("first_id"), (F.col("row") == F.col("first.row")).alias("is_first")
+        "page_id", "url", "payload", F.col("first.page_id").alias("first_id"), own.eqNullSafe(F.col("first")).alias("is_first")
     )
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -39,6 +39,16 @@ def test_round_trip(spark, tmp_path, monkeypatch):
         assert (r.page_id if r.record_type == "response" else r.refers_to) == origin
 
 
+def test_repeated_rows_from_a_shuffle(spark, tmp_path):
+    # Made-up pages: the smallest id comes twice, under one address and under two.
+    pages = [(1, "b", "x"), (1, "a", "x"), (2, "a", "x"), (3, "c", "y"), (3, "c", "y"), (4, "c", "y")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
+    packages = web_archive.write_packages(frame, str(tmp_path))
+    got = sorted((r.page_id, r.target_uri, r.record_type) for r in web_archive.read_packages(packages, str(tmp_path)).collect())
+    kinds = ["response", "revisit", "revisit", "response", "response", "revisit"]
+    assert got == [(*page[:2], kind) for page, kind in zip(sorted(pages), kinds, strict=True)]
+
+
 def test_no_pages(spark, tmp_path):
     frame = spark.createDataFrame([], "page_id long, url string, html string")
     packages = web_archive.write_packages(frame, str(tmp_path))
