@@ -20,7 +20,9 @@ take the columns' types. Entities are
 then written in dependency order into a staging folder of the run; an
 entity that reads another reads the staged files of this run, which cuts the
 lineage (a lost executor recomputes from those files, not from the raw
-sources) and computes every entity once. An output column that must be unique is
+sources) and computes every entity once. If such an entity's rows were joined on a key
+that it copies, its files are divided by that key, as the join left them. The next join
+on the key then reads them without a shuffle, and need not count their keys. An output column that must be unique is
 checked there too, so only its values are shuffled. Only when every entity has been
 written are the folders published under their final names (see
 :mod:`entityforge.plans.publish`), so a fault at any level changes nothing.
@@ -28,14 +30,16 @@ written are the folders published under their final names (see
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.errors import DefinitionError
+from entityforge.functions import builtin
 from entityforge.functions.registry import FunctionRegistry, default_registry
 from entityforge.operators.conform import check_schema, conform
 from entityforge.operators.keyed import KeyedSource, require_unique, strict_join
@@ -163,11 +167,18 @@ class EntityBuilder:
             return built[name]
         return self.tables[name]
 
-    def plan(self, e: EntityDef, built: Mapping[str, DataFrame] | None = None, check_unique: bool = True) -> DataFrame:
+    def plan(
+        self,
+        e: EntityDef,
+        built: Mapping[str, DataFrame] | None = None,
+        check_unique: bool = True,
+        unique: Mapping[str, Collection[str]] | None = None,
+    ) -> DataFrame:
         """The lazy plan of one entity. ``built`` maps names of entities of
         the same run to their DataFrames; they shadow stored tables. Without
-        ``check_unique``, the caller checks ``unique_output`` on the rows once they are stored."""
-        built = built or {}
+        ``check_unique``, the caller checks ``unique_output`` on the rows once they are stored.
+        ``unique`` names columns of tables that are known to hold each value once."""
+        built, unique = built or {}, unique or {}
         modes = e.table_modes()
         reduced: list[Reduced] = [
             reduce_table(t, self._table(t, built), modes[t], e.key_of(t)) for t in e.tables()
@@ -177,7 +188,12 @@ class EntityBuilder:
             row = r.frame
             refs: dict[tuple[str, str], Column] = {(r.table, c): F.col(c) for c in r.payload}
         else:
-            sources = [KeyedSource(r.table, r.frame, r.grain, r.payload, unique=r.aggregated) for r in reduced]
+            sources = [
+                KeyedSource(
+                    r.table, r.frame, r.grain, r.payload, unique=r.aggregated or not {*r.grain}.isdisjoint(unique.get(r.table, ()))
+                )
+                for r in reduced
+            ]
             row = strict_join(sources, [f"_g{i}" for i in range(len(reduced[0].grain))])
             refs = {}
             for i, r in enumerate(reduced):
@@ -229,15 +245,25 @@ class EntityBuilder:
 
     # ------------------------------------------------------------------ sinks
 
-    def _write(self, frame: DataFrame, e: EntityDef, path: str) -> int:
+    def _writer(self, frame: DataFrame, e: EntityDef) -> DataFrameWriter:
+        if self.sink_format == "parquet":
+            return frame.write.format("parquet").mode("errorifexists")
+        return avro.avro_writer(frame, self._writer_schema(e))
+
+    def _write(self, frame: DataFrame, e: EntityDef, path: str, key: str | None = None, table: str | None = None) -> int:
         """Write one entity and return its row count, observed while the
-        rows are written rather than by reading the output again."""
+        rows are written rather than by reading the output again.
+
+        With a ``key``, files are divided by it into as many buckets as a shuffle has partitions, and
+        the catalog's ``table`` tells later reads so.
+        """
         rows = Observation(f"rows_{e.name}")
-        frame = frame.observe(rows, F.count(F.lit(1)).alias("rows"))
-        if self.sink_format == "parquet":
-            frame.write.mode("errorifexists").parquet(path)
-            return int(rows.get["rows"])
-        avro.write_avro(frame, path, self._writer_schema(e))
+        writer = self._writer(frame.observe(rows, F.count(F.lit(1)).alias("rows")), e)
+        if key is None:
+            writer.save(path)
+        else:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer.bucketBy(buckets, key).option("path", path).saveAsTable(table)
         return int(rows.get["rows"])
 
     def _writer_schema(self, e: EntityDef) -> str | None:
@@ -254,6 +280,10 @@ class EntityBuilder:
             frame = self.spark.read.parquet(path)
         else:
             frame = avro.read_avro(self.spark, path)
+        return self._declared(frame, e)
+
+    @staticmethod
+    def _declared(frame: DataFrame, e: EntityDef) -> DataFrame:
         if e.schema is not None:
             return frame.select(*[F.col(f.name).cast(f.type).alias(f.name) for f in e.schema])
         return frame.select(*output_columns(e))
@@ -267,23 +297,52 @@ class EntityBuilder:
             except AnalysisException as error:
                 raise DefinitionError(f"entity {e.name}: {error}") from error
 
+    def _copied_key(self, e: EntityDef, frame: DataFrame, built: Mapping[str, DataFrame]) -> str | None:
+        """The column of the planned entity that copies the key its sources are joined on, so it holds each value once."""
+        modes, types = e.table_modes(), dict(frame.dtypes)
+        for attr in e.attributes:
+            table, column = next(((s.table, c) for s in attr.sources for c in s.columns), (None, None))
+            if table is None or self.registry.lookup(attr.fn).impl is not builtin.identity:
+                continue
+            same_type = types.get(attr.name) == dict(self._table(table, built).dtypes)[column]
+            if same_type and column == e.key_of(table) and "UNIQUE" not in modes[table].values():
+                return attr.name
+        return None
+
     def stage(self, entities: Sequence[EntityDef], publication: Publication) -> list[BuildResult]:
         """Build every entity as ``<name>_results`` of a publication, in dependency order.
 
         All definitions and types are checked before anything is written. Entities that read
-        others read their staged files.
+        others read their staged files. The session's catalog lists those divided by key until all are built.
         """
         ordered = self.validate(entities)
         self._check_types(ordered)
+        joins = {(t, e.key_of(t)) for e in ordered if len(e.tables()) > 1 for t in e.tables()}
         staged: dict[str, DataFrame] = {}
+        unique: dict[str, set[str]] = {}
+        listed: list[str] = []
         results = []
-        for e in ordered:
-            name = f"{e.name}_results"
-            rows = self._write(self.plan(e, staged, check_unique=False), e, publication.path(name))
-            staged[e.name] = self.read_output(e, publication.path(name))
-            if e.unique_output is not None:
-                require_unique(staged[e.name], e.unique_output, e.name)
-            results.append(BuildResult(e.name, publication.final(name), rows))
+        try:
+            for e in ordered:
+                name = f"{e.name}_results"
+                path = publication.path(name)
+                frame = self.plan(e, staged, check_unique=False, unique=unique)
+                key = self._copied_key(e, frame, staged)
+                # Only a join leaves rows divided by key; elsewhere every task would write a file for every bucket.
+                if len(e.tables()) > 1 and (e.name, key) in joins:
+                    listed.append(f"entityforge_{uuid.uuid4().hex}")
+                    rows = self._write(frame, e, path, key, listed[-1])
+                    staged[e.name] = self._declared(self.spark.table(listed[-1]), e)
+                else:
+                    rows = self._write(frame, e, path)
+                    staged[e.name] = self.read_output(e, path)
+                if e.unique_output not in (None, key):
+                    require_unique(staged[e.name], e.unique_output, e.name)
+                unique[e.name] = {key, e.unique_output} - {None}
+                results.append(BuildResult(e.name, publication.final(name), rows))
+        finally:
+            for table in listed:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # the files stay, as the table only refers to them
         return results
 
     def write_rows(self, rows: DataFrame, e: EntityDef, publication: Publication) -> BuildResult:

@@ -14,7 +14,7 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -87,13 +87,16 @@ def record_schema(name: str, fields: Sequence[tuple[str, str, bool, Any]]) -> st
     return json.dumps({"type": "record", "name": safe, "fields": out})
 
 
-def write_avro(frame: DataFrame, path: str, schema: str | None = None) -> None:
-    """Write ``frame`` as a folder of Avro part files, optionally under the
-    writer schema ``schema``. The folder must not exist yet."""
+def avro_writer(frame: DataFrame, schema: str | None = None) -> DataFrameWriter:
+    """A writer of ``frame`` to Avro part files, optionally under the writer
+    schema ``schema``. Its target must not exist yet."""
     writer = frame.write.format(AVRO_FORMAT).mode("errorifexists")
-    if schema is not None:
-        writer = writer.option("avroSchema", schema)
-    writer.save(path)
+    return writer if schema is None else writer.option("avroSchema", schema)
+
+
+def write_avro(frame: DataFrame, path: str, schema: str | None = None) -> None:
+    """Write ``frame`` as a folder of Avro part files; see :func:`avro_writer`."""
+    avro_writer(frame, schema).save(path)
 
 
 def read_avro(spark: SparkSession, path: str, reader_schema: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ optimizer would push into the Parquet reader.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -38,6 +40,30 @@ def test_strict_build_plan_shape(spark, data_dir, capsys):
     assert plan.count("hashpartitioning(") == 3
 
 
+def test_a_chain_reads_written_entities_without_a_shuffle(spark, data_dir, monkeypatch):
+    plans, files = {}, {}
+    write = EntityBuilder._write
+
+    def noting(self, frame, e, path, *layout):
+        rows = write(self, frame, e, path, *layout)
+        plans[e.name] = frame._jdf.queryExecution().executedPlan().toString()
+        files[e.name] = [p.name.split("_")[-1] for p in Path(path).glob("part-*")]
+        return rows
+
+    monkeypatch.setattr(EntityBuilder, "_write", noting)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert records.entity_chain_three_levels(spark, str(data_dir / "sf0.001")).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The later levels shuffle the keys and the rows of their stored table only.
+    assert {name: plan.count("hashpartitioning(") for name, plan in plans.items()} == {"example": 3, "other": 2, "summary": 2}
+    assert "Bucketed: true" in plans["other"] and "Bucketed: true" in plans["summary"]
+    # Every bucket is one file, so the join had left the rows divided as they were written.
+    assert len(files["example"]) == len(set(files["example"])) == 8
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("entityforge_")]
+
+
 def test_null_keys_in_a_skippable_block_still_fail(spark, tmp_path):
     # Made-up rows: a file whose only block holds null keys, which Parquet
     # statistics would let a pushed "not null" filter skip.

@@ -88,7 +88,7 @@ def test_weak_surrogates_fail_and_only_ids_are_shuffled_for_the_check(spark, tmp
         builder.write([weak], str(tmp_path))
     plans = []
     write = EntityBuilder._write
-    monkeypatch.setattr(EntityBuilder, "_write", lambda self, frame, e, path: plans.append(frame) or write(self, frame, e, path))
+    monkeypatch.setattr(EntityBuilder, "_write", lambda self, frame, *to: plans.append(frame) or write(self, frame, *to))
     elections.build_candidate_dimension(spark, str(data_dir / "sf0.001"))
     plan = plans[0]._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and plan.count("hashpartitioning(") == 1
