@@ -14,6 +14,9 @@ least ``percent`` hundredths. The steps:
    for each set. A large group is split into blocks, and every pair of blocks
    is a task of its own. A task returns links that join its documents, not
    all similar pairs.
+4. Before that, the documents of a large group are compared with a few of them, the
+   pivots. Those that these links join need no comparison with each other, so only
+   the rest of the group meets everyone. A large group of near copies has hardly any rest.
 
 Equal sets count as one document throughout. N-grams are compared by 64-bit
 hashes. A document of fewer words than an n-gram has its whole sequence as
@@ -27,7 +30,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -41,8 +44,13 @@ PERCENT = 75
 BLOCK_TEXT_BYTES = 32 << 20
 #: Text whose n-grams a task holds at a time.
 BATCH_TEXT_BYTES = 6 << 20
-#: Documents in a block of a large group.
+#: Documents in a block of a large group, and their n-grams.
 GROUP_BLOCK = 500
+GROUP_BLOCK_GRAMS = 200_000
+#: Documents of a large group that all others are compared with first, about.
+PIVOTS = 8
+#: Tasks that share the documents of one group when these are joined by group.
+GROUP_PARTS = 16
 
 _REQUESTS = "block int, keys binary, sizes binary, marks binary, own binary"
 _REPLIES = "key binary, doc_id long, n_shingles long, n_shared long"
@@ -195,6 +203,67 @@ def _spanning_links(percent: int):
     return link
 
 
+def _blocks(documents: str, grams: str) -> Column:
+    """Into how many blocks so many documents with so many n-grams are divided; none for none."""
+    blocks = F.ceil(F.greatest((F.expr(documents) + 1) / GROUP_BLOCK, F.expr(grams) / GROUP_BLOCK_GRAMS))
+    return F.when(F.expr(documents) > 0, blocks).otherwise(0).cast("int")
+
+
+def _with_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each document with what ``groups`` holds of its group; the documents of a large group go to several tasks."""
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    parted = documents.withColumn("part", F.pmod(F.xxhash64("rep", F.lit(2)), F.lit(GROUP_PARTS)).cast("int"))
+    return parted.join(copies, ["component", "part"]).drop("part")
+
+
+def _pivot_links(sets: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Links between the documents of large groups and the pivots of their group.
+
+    The pivots are copied to every block, so a group of any size is spread over many tasks.
+    """
+    members = large.withColumn("side", F.expr("cast(pmod(xxhash64(rep), blocks) as int)")).join(sets, "rep")
+    is_pivot = F.expr(f"pmod(xxhash64(rep, 1), greatest(1, members div {PIVOTS})) = 0")
+    pivots = large.where(is_pivot).join(sets, "rep").select(
+        "component",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("side"),
+        F.col("rep").alias("pivot"),
+        F.col("size").alias("pivot_size"),
+        F.col("grams").alias("pivot_grams"),
+    )
+    # Sets whose sizes differ too much are never similar, so most pairs need no look at the n-grams.
+    near = f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)"
+    shared = "size(array_intersect(grams, pivot_grams))"
+    similar = f"if(rep != pivot and {near}, (100 + {percent}) * {shared} >= {percent} * (size + pivot_size), false)"
+    return members.join(pivots, ["component", "side"]).where(similar).select(F.col("rep").alias("a"), F.col("pivot").alias("b"))
+
+
+def _sides(placed: DataFrame, joined: DataFrame) -> DataFrame:
+    """The block (``side``) of every document, and with how many blocks, from 0 on, it is compared.
+
+    In each group the largest class of documents that are ``joined`` already comes last; its
+    blocks are compared with those of the others only.
+    """
+    classes = placed.join(joined.toDF("rep", "class"), "rep", "left").withColumn("class", F.coalesce("class", "rep"))
+    counts = classes.groupBy("component", "class").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+    groups = counts.groupBy("component").agg(
+        F.max(F.expr("if(count > 1, struct(count, class, size), struct(0L as count, null as class, 0L as size))")).alias("settled"),
+        F.sum("count").alias("count"),
+        F.sum("size").alias("size"),
+    )
+    groups = groups.select(
+        "component",
+        "settled.class",
+        _blocks("count - settled.count", "size - settled.size").alias("open"),
+        _blocks("settled.count", "settled.size").alias("closed"),
+    ).withColumnRenamed("class", "settled")
+    return _with_group(classes, groups).select(
+        "component",
+        "rep",
+        F.expr("cast(if(class <=> settled, open + pmod(xxhash64(rep), closed), pmod(xxhash64(rep), open)) as int)").alias("side"),
+        F.expr("if(class <=> settled, open, open + closed)").alias("partners"),
+    )
+
+
 def similar_groups(docs: DataFrame, *, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -217,11 +286,14 @@ def similar_groups(docs: DataFrame, *, width: int = WIDTH, percent: int = PERCEN
     sets = durable(sets.select(F.col("doc_id").alias("rep"), F.size("grams").alias("size"), "grams"))
 
     groups = _may_meet(sets, percent)
-    sizes = groups.groupBy("component").agg(F.ceil((F.count("*") + 1) / GROUP_BLOCK).cast("int").alias("blocks"))
-    placed = sets.join(groups, sets.rep == groups.node, "left")
-    placed = placed.select("rep", "grams", F.coalesce("component", "rep").alias("component")).join(sizes, "component")
-    placed = placed.withColumn("side", F.expr("cast(pmod(xxhash64(rep), blocks) as int)"))
-    tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    placed = sets.join(groups, sets.rep == groups.node, "left").select("rep", "size", F.coalesce("component", "rep").alias("component"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("members"), F.sum("size").alias("grams")).where("members > 1")
+    sizes = sizes.select("component", "members", _blocks("members", "grams").alias("blocks"))
+    placed = durable(_with_group(placed, sizes))
+    to_pivots = durable(_pivot_links(sets, placed.where("blocks > 1").drop("size"), percent))
+    sides = _sides(placed.select("rep", "size", "component"), components(to_pivots))
+    other = F.explode(F.expr("if(partners > 0, sequence(0, partners - 1), null)"))
+    tasks = sides.withColumn("other", other).join(sets.drop("size"), "rep").select(
         "component",
         F.least("side", "other").alias("first"),
         F.greatest("side", "other").alias("second"),
@@ -230,6 +302,7 @@ def similar_groups(docs: DataFrame, *, width: int = WIDTH, percent: int = PERCEN
         "grams",
     )
     links = tasks.groupBy("component", "first", "second").applyInArrow(_spanning_links(percent), "a long, b long")
+    links = links.union(to_pivots)
     linked = components(links)
     labels = likely.join(linked, likely.rep == linked.node, "left")
     labels = labels.select("key", F.coalesce("component", "rep").alias("component"))
