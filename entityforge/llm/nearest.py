@@ -22,7 +22,9 @@ from entityforge.llm.texts import durable, read_corpus
 from entityforge.llm.vector_graph import VectorGraph
 
 SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 2048
+#: Queries that read a shard's graph together, and those of them that search it at a time.
+QUERY_BLOCK_ROWS = 16384
+SEARCH_ROWS = 1024
 NEIGHBOURS = 10
 BEAM = 128
 
@@ -40,7 +42,7 @@ def _index(table: pa.Table) -> pa.Table:
     by_vector = np.argsort(place, kind="stable")
     ends = np.cumsum(np.bincount(place))
     graph = VectorGraph(distinct)
-    content = pack([ids[by_vector], ends, distinct.ravel(), graph.links.ravel()])
+    content = pack([ids[by_vector], ends, distinct.ravel(), graph.links.astype(np.int32).ravel()])
     return table.slice(0, 1).select(["size", "shard"]).append_column("graph", pa.array([content], pa.binary()))
 
 
@@ -51,7 +53,8 @@ def _search(count: int, beam: int):
         if len(queries) and len(index):
             ids, ends, vectors, links = unpack(index.column("graph")[0].as_py())
             vectors = vectors.reshape(len(ends), -1)
-            near, _ = VectorGraph(vectors, links.reshape(len(ends), -1)).search(points, beam)
+            graph = VectorGraph(vectors, links.reshape(len(ends), -1))
+            near = np.vstack([graph.search(points[at : at + SEARCH_ROWS], beam)[0] for at in range(0, len(points), SEARCH_ROWS)])
             for query, point, places in zip(asked, points.astype(np.float64), near, strict=True):
                 places = places[places >= 0]
                 scores = np.sqrt(((vectors[places].astype(np.float64) - point) ** 2).sum(axis=1))

@@ -19,6 +19,7 @@ def by_comparison(rows, query, count):
 def test_recall_and_exact_distances(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 300)
     monkeypatch.setattr(nearest, "QUERY_BLOCK_ROWS", 20)
+    monkeypatch.setattr(nearest, "SEARCH_ROWS", 7)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
     points = centres[rng.integers(0, 12, 900)] + rng.normal(size=(900, 16)) * 0.4
