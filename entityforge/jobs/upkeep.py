@@ -9,7 +9,7 @@ from entityforge.functions.builtin import parse_int_or_null
 from entityforge.jobs.records import FIRST, SECOND, THIRD, THIRD_ENTITY, read_records, typed_entity
 from entityforge.operators.compare import changed_rows, merged_rows
 from entityforge.plans.build import EntityBuilder
-from entityforge.plans.publish import Publication
+from entityforge.plans.publish import Publication, restore
 from entityforge.sources import avro
 from entityforge.sources.tables import entity_folder, new_run_folder
 
@@ -83,6 +83,19 @@ def republish_entity(spark: SparkSession, folder: str) -> DataFrame:
     return builder.read_output(entity, built.folder)
 
 
+def restore_published_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ``restored_second`` from one export, replace it with a later one, then take the replacement back.
+
+    Returns the published rows, which are those of the first export again.
+    """
+    target = entity_folder(spark, "restore_published_entity")
+    for table in (SECOND, SECOND_LATER):
+        builder, entity = EntityBuilder(spark, {table: read_records(spark, folder, table)}), typed_entity("restored_second", table)
+        (built,) = builder.write([entity], target)
+    restore(spark, target)
+    return builder.read_output(entity, built.folder)
+
+
 def merge_record_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Publish ``merged_second`` from the second export, then merge the third feed into it as changes.
 
@@ -111,6 +124,10 @@ LATEST_SECOND_SQL = """
 SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records_later
 """
 
+RESTORED_SECOND_SQL = """
+SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records
+"""
+
 REBUILD_CHANGES_SQL = """
 WITH old AS (SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records),
      new AS (SELECT id, CAST(value AS INTEGER) AS number, created_at AS created FROM second_records_later)

@@ -8,18 +8,21 @@ final name, after the folder that had this name has been moved to ``<folder>/_re
 - The run after one that stopped later finishes its moves first, so the folders are always those of whole runs.
 
 Replaced folders are kept, since jobs may still read them; nothing that an earlier run made is
-removed. One run at a time may write to a folder. The file system has to rename folders
+removed. :func:`restore` brings back those that the last run replaced. One run at a time may write to a folder. The file system has to rename folders
 atomically, as HDFS and local disks do.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from types import TracebackType
 
 from pyspark.sql import SparkSession
 
+from entityforge.errors import DefinitionError
+
 STAGING, READY, REPLACED = "_staging", "_ready", "_replaced"
 
 
@@ -56,7 +59,8 @@ class Publication:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self._run = uuid.uuid4().hex[:12]
+        # Runs sort by the time they began, so the last one is known by its name.
+        self._run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         self._files = _FileSystem(spark, folder)
 
     def path(self, name: str) -> str:
@@ -83,6 +87,22 @@ class Publication:
         self._publish(self._run)
         self._files.delete(ready)
 
+    def restore(self) -> list[str]:
+        """Publish the folders again that the last run replaced, and return their names.
+
+        As in any run, one rename decides, and the folders that they replace are kept.
+        """
+        replaced = os.path.join(self.folder, REPLACED)
+        runs = self._files.names(replaced)
+        if not runs:
+            raise DefinitionError(f"no folder in {self.folder} has been replaced")
+        ready = os.path.join(self.folder, READY, self._run)
+        names = self._files.names(os.path.join(replaced, runs[-1]))
+        self._files.move(os.path.join(replaced, runs[-1]), ready)
+        self._publish(self._run)
+        self._files.delete(ready)
+        return names
+
     def _publish(self, run: str) -> None:
         """Move the folders of a complete run to their final names; it can be repeated at any point."""
         ready = os.path.join(self.folder, READY, run)
@@ -90,3 +110,13 @@ class Publication:
             if self._files.exists(self.final(name)):
                 self._files.move(self.final(name), os.path.join(self.folder, REPLACED, run, name))
             self._files.move(os.path.join(ready, name), self.final(name))
+
+
+def restore(spark: SparkSession, folder: str) -> list[str]:
+    """Bring back the folders under ``folder`` that were replaced last, all those of one run, and return their names.
+
+    Folders that replaced none stay. Restoring again brings back what the
+    first restoration replaced.
+    """
+    with Publication(spark, folder) as publication:
+        return publication.restore()

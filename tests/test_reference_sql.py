@@ -60,6 +60,7 @@ CASES = [
     (joined.build_with_user_functions, joined.ACTIVITY_SQL),
     (joined.build_customer_entity, joined.CUSTOMER_SQL),
     (upkeep.republish_entity, upkeep.LATEST_SECOND_SQL),
+    (upkeep.restore_published_entity, upkeep.RESTORED_SECOND_SQL),
     (tallies.build_clean_province_dimension, tallies.CLEAN_PROVINCE_SQL),
     (tallies.build_tally_history, tallies.TALLY_HISTORY_SQL),
     (leaders.stream_district_leaders, leaders.DISTRICT_LEADERS_SQL),

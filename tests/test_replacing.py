@@ -12,7 +12,7 @@ from entityforge.functions.registry import default_registry
 from entityforge.jobs import elections, records
 from entityforge.plans.build import EntityBuilder
 from entityforge.plans.definition import Attribute, EntityDef, Source
-from entityforge.plans.publish import Publication, _FileSystem
+from entityforge.plans.publish import Publication, _FileSystem, restore
 
 A, B = (EntityDef(name, (Attribute("id", "identity", (Source("t", ("id",)),)),), unique_output="id") for name in "ab")
 
@@ -60,6 +60,43 @@ def test_the_next_run_finishes_a_publication_that_stopped(spark, tmp_path, monke
     assert published(spark, tmp_path) == {"a_results": [3], "b_results": [3]}
 
 
+def test_the_last_replacement_can_be_taken_back(spark, tmp_path):
+    build(spark, tmp_path, [1])
+    with pytest.raises(DefinitionError, match="has been replaced"):
+        restore(spark, str(tmp_path))
+    build(spark, tmp_path, [2])
+    build(spark, tmp_path, [3])
+    assert restore(spark, str(tmp_path)) == ["a_results", "b_results"]
+    assert published(spark, tmp_path) == {"a_results": [2], "b_results": [2]}
+    restore(spark, str(tmp_path))
+    assert published(spark, tmp_path) == {"a_results": [3], "b_results": [3]}
+    build(spark, tmp_path, [4], [B])
+    assert restore(spark, str(tmp_path)) == ["b_results"]
+    assert published(spark, tmp_path) == {"a_results": [3], "b_results": [3]}
+
+
+@pytest.mark.parametrize("stopped_at", range(1, 6))
+def test_the_next_run_finishes_a_restoration_that_stopped(spark, tmp_path, monkeypatch, stopped_at):
+    build(spark, tmp_path, [1])
+    build(spark, tmp_path, [2])
+    moves, move = [], _FileSystem.move
+
+    def failing(self, source, target):
+        moves.append(target)
+        if len(moves) == stopped_at:
+            raise KeyboardInterrupt
+        move(self, source, target)
+
+    monkeypatch.setattr(_FileSystem, "move", failing)
+    with pytest.raises(KeyboardInterrupt):
+        restore(spark, str(tmp_path))
+    monkeypatch.setattr(_FileSystem, "move", move)
+    with Publication(spark, str(tmp_path)):
+        pass
+    now = [2] if stopped_at == 1 else [1]
+    assert published(spark, tmp_path) == {"a_results": now, "b_results": now}
+
+
 def test_a_failed_run_changes_nothing(spark, tmp_path):
     build(spark, tmp_path, [1])
     for ids in ([2, 2], [None]):
