@@ -1,6 +1,8 @@
 """Following the tally feed as a stream: each district's leader and lead, as reports arrive.
 
-The stream keeps, for every district, the latest count of each of its candidates. A batch
+The stream keeps, for every district, the latest count of each of its candidates. Districts are dealt
+by hash into a fixed number of parts, and what is known of a part is kept together: to call Python and store
+a state for every single district would take far longer than its few rows. A batch
 changes only the districts that it has rows of, and their new leaders are written as one folder per batch.
 Writing a batch again after a stop replaces its folder, so no row is lost or counted twice.
 No report is too late: counts compare by the time at which they were reported.
@@ -10,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,30 +24,40 @@ from entityforge.jobs.elections import RESULTS
 from entityforge.sources.tables import new_run_folder
 
 DISTRICT = ["election", "electoral_district_number"]
-LEADERS = (
-    "election string, electoral_district_number int, leader string, votes int, lead int, candidates bigint, "
-    "last_reported string"
-)
+DISTRICT_TYPE = "election string, electoral_district_number int"
+LEADER = "leader string, votes int, lead int, candidates bigint, last_reported string"
+# A stream that has begun cannot change this number.
+PARTS = 4096
 
 
 def _latest_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per candidate of those that a task holds together, so that fewer are shuffled."""
     for frame in frames:
-        yield frame.sort_values(["reported", "votes"]).drop_duplicates([*DISTRICT, "candidate"], keep="last")
+        yield frame.sort_values(["reported", "votes"]).drop_duplicates(["district", "candidate"], keep="last")
 
 
-def _lead(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's reports to what is known of a district, and return who leads it now."""
-    known = {name: (reported, votes) for name, reported, votes in json.loads(state.get[0])} if state.exists else {}
-    for frame in frames:
-        for name, *count in zip(frame["candidate"], frame["reported"], frame["votes"].tolist(), strict=True):
-            known[name] = max(known.get(name, tuple(count)), tuple(count))
-    state.update((json.dumps([(name, *count) for name, count in known.items()]),))
-    ranked = sorted((-votes, name or "", name) for name, (_, votes) in known.items())
+def _leader(counts: dict[str, tuple[str, int]]) -> tuple:
+    """Who leads a district, from the time and votes of each candidate's latest count."""
+    ranked = sorted((-votes, name or "", name) for name, (_, votes) in counts.items())
     votes, second = -ranked[0][0], -ranked[1][0] if len(ranked) > 1 else 0
-    last = max(reported for reported, _ in known.values())
-    row = (*key, ranked[0][2], votes, votes - second, len(known), last)
-    yield pd.DataFrame([row], columns=[c.split()[0] for c in LEADERS.split(", ")])
+    return ranked[0][2], votes, votes - second, len(counts), max(reported for reported, _ in counts.values())
+
+
+def _lead(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a batch's reports to what is known of a part, and return who now leads the districts reported on."""
+    known = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    changed: dict[str, dict[str, tuple[str, int]]] = {}
+    for frame in frames:
+        columns = (frame[c].tolist() for c in ("district", "candidate", "reported", "votes"))
+        for district, name, *count in zip(*columns, strict=True):
+            if district not in changed:
+                changed[district] = {n: tuple(c) for n, *c in known.get(district, ())}
+            counts = changed[district]
+            counts[name] = max(counts.get(name, tuple(count)), tuple(count))
+    known |= {district: [(name, *count) for name, count in counts.items()] for district, counts in changed.items()}
+    state.update((zlib.compress(json.dumps(known).encode(), level=1),))
+    rows = [(district, *_leader(counts)) for district, counts in changed.items()]
+    yield pd.DataFrame(rows, columns=["district", *(c.split()[0] for c in LEADER.split(", "))])
 
 
 def follow_leaders(spark: SparkSession, reports: DataFrame, folder: str) -> None:
@@ -53,7 +66,7 @@ def follow_leaders(spark: SparkSession, reports: DataFrame, folder: str) -> None
     ``reports`` is a streaming DataFrame of the tally feed.
     """
     counts = reports.where(F.col("votes_obtained").isNotNull()).select(
-        *DISTRICT,
+        F.to_json(F.struct(*DISTRICT)).alias("district"),
         "candidate",
         # As text, times keep their order and need no time zone.
         F.col("reported_at").cast("timestamp_ntz").cast("string").alias("reported"),
@@ -61,8 +74,11 @@ def follow_leaders(spark: SparkSession, reports: DataFrame, folder: str) -> None
     )
     leaders = (
         counts.mapInPandas(_latest_counts, counts.schema)
-        .groupBy(*DISTRICT)
-        .applyInPandasWithState(_lead, LEADERS, "counts string", "update", GroupStateTimeout.NoTimeout)
+        .withColumn("part", F.pmod(F.xxhash64("district"), F.lit(PARTS)))
+        .groupBy("part")
+        .applyInPandasWithState(_lead, f"district string, {LEADER}", "counts binary", "update", GroupStateTimeout.NoTimeout)
+        .withColumn("district", F.from_json("district", DISTRICT_TYPE))
+        .select("district.*", *(c.split()[0] for c in LEADER.split(", ")))
     )
 
     def store(batch: DataFrame, number: int) -> None:
@@ -80,7 +96,7 @@ def follow_leaders(spark: SparkSession, reports: DataFrame, folder: str) -> None
 
 def current_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The leader of every district after all batches so far."""
-    rows = spark.read.schema(f"{LEADERS}, batch bigint").parquet(os.path.join(folder, "leaders"))
+    rows = spark.read.schema(f"{DISTRICT_TYPE}, {LEADER}, batch bigint").parquet(os.path.join(folder, "leaders"))
     values = [c for c in rows.columns if c not in (*DISTRICT, "batch")]
     latest = rows.groupBy(*DISTRICT).agg(F.max_by(F.struct(*values), "batch").alias("now")).select(*DISTRICT, "now.*")
     return latest.withColumn("last_reported", F.col("last_reported").cast("timestamp_ntz"))

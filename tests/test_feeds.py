@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from entityforge.jobs import json_lines, upkeep
 from entityforge.operators.compare import merged_rows
+from entityforge.streaming import leaders
 from entityforge.streaming.leaders import current_leaders, follow_leaders
 
 
@@ -125,3 +127,25 @@ def test_leaders_follow_each_batch(spark, tmp_path):
         leads.append(sorted(tuple(r)[1:6] for r in current_leaders(spark, str(tmp_path / "out")).collect()))
     second = (2, "Cy", 0, 0, 1)
     assert leads == [[(1, "Al", 5, 0, 2), second], [(1, "Bo", 9, 4, 2), second], [(1, "Bo", 9, 1, 3), second]]
+
+
+def test_leaders_of_many_districts_share_their_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leaders, "PARTS", 8, raising=False)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    columns = "election string, electoral_district_number int, candidate string, votes_obtained int, reported_at timestamp_ntz"
+    counts = {}
+    for day, numbers in ((1, [None, *range(299)]), (2, range(0, 299, 7))):
+        at = datetime(2025, 1, day)
+        rows = [("e", n, name, (n or 0) * k * day % 101, at) for n in numbers for k, name in ((3, "Al"), (5, "Bo"))]
+        spark.createDataFrame(rows, columns).write.mode("append").parquet(feed)
+        follow_leaders(spark, spark.readStream.schema(columns).parquet(feed), out)
+        for _, n, name, votes, at in rows:
+            counts.setdefault(n, {})[name] = (votes, at)
+        written = spark.read.parquet(f"{out}/leaders/batch={day - 1}")
+        assert written.count() == written.distinct().count() == len(numbers)
+    want = set()
+    for n, latest in counts.items():
+        (votes, name), (second, _) = sorted(((v, k) for k, (v, _) in latest.items()), key=lambda x: (-x[0], x[1]))
+        want.add(("e", n, name, votes, votes - second, 2, max(at for _, at in latest.values())))
+    assert {tuple(r) for r in current_leaders(spark, out).collect()} == want
+    assert spark.read.format("statestore").load(f"{out}/progress").count() <= 8
